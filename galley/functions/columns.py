@@ -66,3 +66,8 @@ def line_text(flight_no: Column, name: Column, config: CateringConfig) -> Column
 def calendar_text(flight_no: Column, name: Column, qty: Column) -> Column:
     return F.concat(flight_no, F.lit(" - Product - "), F.coalesce(name, F.lit("")),
                     F.lit(", Quantity - "), qty.cast("bigint").cast("string"))
+
+
+def size_or_zero(array: Column) -> Column:
+    """Number of elements, 0 for a null array."""
+    return F.when(array.isNull(), F.lit(0)).otherwise(F.size(array))
