@@ -14,7 +14,7 @@ from galley.config import CateringConfig, DEFAULT_CONFIG
 from galley.functions.columns import iso_date, money_text, size_or_zero
 from galley.operators.reconcile import first_orders_by_ref
 from galley.schemas import CALENDAR_ITEM, MONEY
-from galley.sources.pages import error_entries
+from galley.sources.pages import error_entries, order_results
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -62,12 +62,13 @@ def create_documents(lines: DataFrame, actions: DataFrame,
 
 
 def patch_documents(changes: DataFrame, actions: DataFrame, lookup: DataFrame, flights: DataFrame,
-                    config: CateringConfig = DEFAULT_CONFIG) -> DataFrame:
+                    config: CateringConfig = DEFAULT_CONFIG, include_new_lines: bool = False) -> DataFrame:
     """One patch document per day whose action is 'patch', addressed by the order id.
 
     Only lines with an id (matched to an existing line) are sent; every sent line
     carries one calendar item pointing at the order's calendar resource, 0 when it
-    has none.  ``flights`` is the day's flight list (service_date, flights).
+    has none.  ``flights`` is the day's flight list (service_date, flights).  With
+    ``include_new_lines`` the new lines are sent too, without an id.
     """
     days = (actions.where(F.col("action") == "patch").select("service_date", "order_ref")
             .join(lookup.select("service_date", "order_id", "delivery_date", "calendar_resource_id"),
@@ -87,7 +88,8 @@ def patch_documents(changes: DataFrame, actions: DataFrame, lookup: DataFrame, f
         money_text(F.col("unit_sales_price")).alias("unit_sales_price"),
         money_text(F.col("unit_cost_price")).alias("unit_cost_price"),
         "discount_per", F.array(item).alias("calender_event_resource_items"))
-    sent = (changes.where(F.col("line_id").isNotNull())
+    sendable = changes if include_new_lines else changes.where(F.col("line_id").isNotNull())
+    sent = (sendable
             .join(days.select("service_date", "day", "resource_id"), "service_date")
             .groupBy("service_date").agg(F.array_sort(F.collect_list(line)).alias("sorted")))
     lines = F.transform(F.coalesce(F.col("sorted"), F.array()), lambda x: x.dropFields("pos"))
@@ -115,7 +117,7 @@ def created_id_backfill(lines: DataFrame, actions: DataFrame, readback_pages: Da
     """
     creates = actions.where(F.col("action") == "create").select("service_date", "order_ref")
     desired = lines.join(creates, ["service_date", "order_ref"], "left_semi")
-    orders = first_orders_by_ref(readback_pages)
+    orders = first_orders_by_ref(order_results(readback_pages))
     order_of_day = creates.join(orders, creates["order_ref"] == orders["ref"], "left").select(
         "service_date", "order_ref", F.col("order").isNotNull().alias("found"),
         F.try_element_at(F.col("order.calendar_event_resources"), F.lit(1))["id"].alias("resource_id"),

@@ -13,23 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galley.functions.columns import parse_number_text, size_or_zero
-from galley.sources.pages import order_results
 
 
-def first_orders_by_ref(order_pages: DataFrame) -> DataFrame:
-    """Per ref: the first order element over all readable pages, by (page_no, result_pos)."""
-    results = order_results(order_pages).where(F.col("order.ref").isNotNull())
+def first_orders_by_ref(results: DataFrame) -> DataFrame:
+    """Per ref: the first order element of ``results`` (see ``order_results``), by (page_no, result_pos)."""
+    results = results.where(F.col("order.ref").isNotNull())
     return (results.groupBy(F.col("order.ref").alias("ref"))
             .agg(F.min(F.struct("page_no", "result_pos", "order")).alias("first"))
             .select("ref", F.col("first.order").alias("order")))
 
 
-def existing_order_lookup(keys: DataFrame, order_pages: DataFrame) -> DataFrame:
+def existing_order_lookup(keys: DataFrame, results: DataFrame) -> DataFrame:
     """One row per order key with the existing order's id, state and calendar resource.
 
+    ``results`` holds the order elements of the landed pages (``order_results``).
     The result also carries the order's ``lines`` array for the line stage.
     """
-    firsts = first_orders_by_ref(order_pages)
+    firsts = first_orders_by_ref(results)
     found = keys.join(firsts, keys["order_ref"] == firsts["ref"], "left")
     order = F.col("order")
     deleted = F.when(order.isNotNull(), F.coalesce(order["deleted"], F.lit(False)))

@@ -16,6 +16,7 @@ from galley.plans.demand_jobs import _as_date
 from galley.plans.pricing_jobs import DesiredOrders, desired_orders, flight_list
 from galley.session import new_run_dir
 from galley.sinks import write_and_reload, write_audit, write_outbox
+from galley.sources.pages import order_results
 from galley.sources.tables import booking_tables, read_table
 
 
@@ -33,12 +34,14 @@ class OrderCycle:
     def creates(self, config: CateringConfig = DEFAULT_CONFIG) -> DataFrame:
         return Doc.create_documents(self.desired.lines, self.actions, config)
 
-    def patches(self, config: CateringConfig = DEFAULT_CONFIG) -> DataFrame:
-        return Doc.patch_documents(self.changes, self.actions, self.lookup, self.flights, config)
+    def patches(self, config: CateringConfig = DEFAULT_CONFIG, include_new_lines: bool = False) -> DataFrame:
+        return Doc.patch_documents(self.changes, self.actions, self.lookup, self.flights, config,
+                                   include_new_lines)
 
 
-def reconcile(spark: SparkSession, desired: DesiredOrders, order_pages: DataFrame) -> OrderCycle:
-    lookup = R.existing_order_lookup(desired.keys, order_pages)
+def reconcile(spark: SparkSession, desired: DesiredOrders, results: DataFrame) -> OrderCycle:
+    """Reconcile ``desired`` with the order elements in ``results`` (see ``order_results``)."""
+    lookup = R.existing_order_lookup(desired.keys, results)
     existing = R.existing_order_lines(lookup)
     changes = R.line_changes(desired.lines, lookup, existing)
     actions = R.order_actions(desired.lines, lookup, changes)
@@ -46,7 +49,8 @@ def reconcile(spark: SparkSession, desired: DesiredOrders, order_pages: DataFram
 
 
 def order_cycle(spark: SparkSession, tables_dir: str, config: CateringConfig = DEFAULT_CONFIG) -> OrderCycle:
-    return reconcile(spark, desired_orders(spark, tables_dir, config), read_table(spark, tables_dir, "order_pages"))
+    pages = read_table(spark, tables_dir, "order_pages")
+    return reconcile(spark, desired_orders(spark, tables_dir, config), order_results(pages))
 
 
 def existing_order_lookup(spark: SparkSession, tables_dir: str,
@@ -184,7 +188,7 @@ def order_sync_cycle(spark: SparkSession, tables_dir: str, as_of: dt.date | str
     tables = booking_tables(spark, tables_dir)
     demand, rejects = D.demand_and_rejects(tables, config, date_range=D.horizon_range(day, config))
     desired = desired_orders(spark, tables_dir, config, demand, rejects)
-    cycle = reconcile(spark, desired, read_table(spark, tables_dir, "order_pages"))
+    cycle = reconcile(spark, desired, order_results(read_table(spark, tables_dir, "order_pages")))
     creates = cycle.creates(config).select("service_date", "document").withColumn("kind", F.lit("create"))
     patches = cycle.patches(config).select("service_date", "document").withColumn("kind", F.lit("patch"))
     docs = creates.unionByName(patches)

@@ -36,21 +36,36 @@ def source_schema(name: str) -> T.StructType:
 # A catalogue page: only id and name of each product are used.
 PRODUCT_PAGE = "struct<results: array<struct<id: bigint, name: string>>, next: string>"
 
-CALENDAR_ITEM = ("struct<title: string, start_datetime: string, end_datetime: string, "
-                 "calendar_event_resource_id: bigint, hide: boolean>")
-
-# An order page; calendar items are accepted under both spellings of the key.
-ORDER = (
-    "struct<id: bigint, ref: string, deleted: boolean, delivery_date: string, "
-    "lines: array<struct<id: bigint, product_id: bigint, qty: string, line_text: string, "
-    "unit_sales_price: string, unit_cost_price: string, discount_per: decimal(18,4), "
-    f"calendar_event_resource_items: array<{CALENDAR_ITEM}>, "
-    f"calender_event_resource_items: array<{CALENDAR_ITEM}>>>, "
-    "calendar_event_resources: array<struct<id: bigint, title: string, guests: int, "
-    "start_datetime: string, end_datetime: string, calendar_id: bigint, "
-    "calendar_resource_id: bigint, calendar_category_id: bigint>>>"
-)
-ORDER_PAGE = f"struct<results: array<{ORDER}>, next: string>"
+def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField(n, t, True) for n, t in fields])
+
+
+CALENDAR_ITEM_TYPE = _struct(
+    ("title", T.StringType()), ("start_datetime", T.StringType()), ("end_datetime", T.StringType()),
+    ("calendar_event_resource_id", T.LongType()), ("hide", T.BooleanType()))
+
+ORDER_LINE_TYPE = _struct(
+    ("id", T.LongType()), ("product_id", T.LongType()), ("qty", T.StringType()),
+    ("line_text", T.StringType()), ("unit_sales_price", T.StringType()),
+    ("unit_cost_price", T.StringType()), ("discount_per", MONEY),
+    # Calendar items are accepted under both spellings of the key.
+    ("calendar_event_resource_items", T.ArrayType(CALENDAR_ITEM_TYPE)),
+    ("calender_event_resource_items", T.ArrayType(CALENDAR_ITEM_TYPE)))
+
+CALENDAR_RESOURCE_TYPE = _struct(
+    ("id", T.LongType()), ("title", T.StringType()), ("guests", T.IntegerType()),
+    ("start_datetime", T.StringType()), ("end_datetime", T.StringType()),
+    ("calendar_id", T.LongType()), ("calendar_resource_id", T.LongType()),
+    ("calendar_category_id", T.LongType()))
+
+ORDER_TYPE = _struct(
+    ("id", T.LongType()), ("ref", T.StringType()), ("deleted", T.BooleanType()),
+    ("delivery_date", T.StringType()), ("lines", T.ArrayType(ORDER_LINE_TYPE)),
+    ("calendar_event_resources", T.ArrayType(CALENDAR_RESOURCE_TYPE)))
+
+# An order page of the order service.
+ORDER_PAGE = _struct(("results", T.ArrayType(ORDER_TYPE)), ("next", T.StringType()))
+CALENDAR_ITEM = CALENDAR_ITEM_TYPE.simpleString()
 
 # A rejected request: one entry per line sent, field name -> raw JSON of its errors.
 ERROR_BODY = "struct<errors: struct<lines: array<map<string, string>>>>"
