@@ -29,8 +29,18 @@ BOOKING_TABLES = ("flight", "flight_nr", "meal_booking", "booking_line", "depart
                   "meal_type", "extra_order")
 
 
+_TYPES = {"BIGINT": T.LongType(), "INT": T.IntegerType(), "STRING": T.StringType(),
+          "BOOLEAN": T.BooleanType(), "DATE": T.DateType(), "TIMESTAMP_NTZ": T.TimestampNTZType(),
+          "DECIMAL(18,4)": MONEY}
+
+
 def source_schema(name: str) -> T.StructType:
-    return T.StructType.fromDDL(SOURCE_DDL[name])
+    """The declared schema of a source table as a StructType (no session needed)."""
+    fields = []
+    for column in SOURCE_DDL[name].split(", "):
+        col_name, col_type = column.split(" ", 1)
+        fields.append(T.StructField(col_name, _TYPES[col_type], True))
+    return T.StructType(fields)
 
 
 # A catalogue page: only id and name of each product are used.
