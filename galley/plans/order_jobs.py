@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from galley.operators import reconcile as R
 from galley.plans.demand_jobs import _as_date
 from galley.plans.pricing_jobs import DesiredOrders, desired_orders, flight_list
 from galley.session import new_run_dir
-from galley.sinks import write_and_reload, write_audit, write_outbox
+from galley.sinks import materialize, write_and_reload, write_audit, write_outbox
 from galley.sources.pages import order_results
 from galley.sources.tables import booking_tables, read_table
 
@@ -40,8 +40,13 @@ class OrderCycle:
 
 
 def reconcile(spark: SparkSession, desired: DesiredOrders, results: DataFrame) -> OrderCycle:
-    """Reconcile ``desired`` with the order elements in ``results`` (see ``order_results``)."""
-    lookup = R.existing_order_lookup(desired.keys, results)
+    """Reconcile ``desired`` with the order elements in ``results`` (see ``order_results``).
+
+    The desired lines, order keys and lookup each feed several outputs, so they
+    are materialized once.
+    """
+    desired = replace(desired, lines=materialize(desired.lines), keys=materialize(desired.keys))
+    lookup = materialize(R.existing_order_lookup(desired.keys, results))
     existing = R.existing_order_lines(lookup)
     changes = R.line_changes(desired.lines, lookup, existing)
     actions = R.order_actions(desired.lines, lookup, changes)
