@@ -30,9 +30,9 @@ DEDUP_KEYS = ["service_date", "flight_no", "delivery_code", "category"]
 def latest_bookings(meal_booking: DataFrame) -> DataFrame:
     """Per flight_id: the highest meal_booking_id, its booked_at and the number of versions."""
     return (meal_booking.groupBy("flight_id")
-            .agg(F.max(F.struct("meal_booking_id", "booked_at")).alias("latest"),
-                 F.count(F.lit(1)).alias("versions"))
-            .select("flight_id", "latest.meal_booking_id", "latest.booked_at", "versions"))
+            .agg(F.max("meal_booking_id").alias("meal_booking_id"),
+                 F.max_by("booked_at", "meal_booking_id").alias("booked_at"),
+                 F.count(F.lit(1)).alias("versions")))
 
 
 def dated_flights(tables: BookingTables, days: DataFrame | None = None,
@@ -128,12 +128,26 @@ def reject_reason(df: DataFrame) -> DataFrame:
         "quantity").withColumn("reason", reason)
 
 
+def checked_demand(tables: BookingTables, config: CateringConfig = DEFAULT_CONFIG,
+                   days: DataFrame | None = None,
+                   date_range: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Category demand with null texts replaced and a ``reason`` for rejected rows."""
+    return reject_reason(category_demand(
+        deduplicated_lines(enriched_lines(tables, config, days, date_range)), config))
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted demand rows and rejected rows of a checked demand table."""
+    demand = checked.where(F.col("reason").isNull()).select(*DEMAND_COLUMNS)
+    rejects = checked.where(F.col("reason").isNotNull())
+    return demand, rejects
+
+
 def demand_and_rejects(tables: BookingTables, config: CateringConfig = DEFAULT_CONFIG,
                        days: DataFrame | None = None,
                        date_range: tuple[dt.date, dt.date] | None = None) -> tuple[DataFrame, DataFrame]:
     """Validated demand and its rejects, both from one category-demand plan."""
-    checked = reject_reason(category_demand(
-        deduplicated_lines(enriched_lines(tables, config, days, date_range)), config))
+    checked = checked_demand(tables, config, days, date_range)
     demand = checked.where(F.col("reason").isNull()).select(*DEMAND_COLUMNS)
     rejects = checked.where(F.col("reason").isNotNull())
     return demand, rejects

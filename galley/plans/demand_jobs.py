@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from galley.config import CateringConfig, DEFAULT_CONFIG
 from galley.operators import demand as D
 from galley.session import new_run_dir
-from galley.sinks import write_and_reload, write_audit
+from galley.sinks import materialize, write_and_reload, write_audit
 from galley.sources.tables import booking_tables, read_table
 
 
@@ -38,7 +38,8 @@ def meal_demand(spark: SparkSession, tables_dir: str, as_of: dt.date | str | Non
     to the run's audit folder; the demand is written and returned read back.
     """
     tables = booking_tables(spark, tables_dir)
-    demand, rejects = D.demand_and_rejects(tables, config, date_range=D.horizon_range(_as_date(as_of, config), config))
+    horizon = D.horizon_range(_as_date(as_of, config), config)
+    demand, rejects = D.split_checked(materialize(D.checked_demand(tables, config, date_range=horizon)))
     run = new_run_dir(spark, "meal_demand")
     result = write_and_reload(spark, demand, f"{run}/demand")
     write_audit(rejects, f"{run}/rejects", 0)
@@ -50,9 +51,9 @@ def meal_demand_all_days(spark: SparkSession, tables_dir: str,
                          config: CateringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Validated meal demand for every service day; rejects are written beside it."""
     tables = booking_tables(spark, tables_dir)
-    demand, rejects = D.demand_and_rejects(tables, config)
+    demand, rejects = D.split_checked(materialize(D.checked_demand(tables, config)))
     run = new_run_dir(spark, "meal_demand_all_days")
-    result = write_and_reload(spark, demand, f"{run}/demand", ["service_date"])
+    result = write_and_reload(spark, demand, f"{run}/demand")
     write_audit(rejects, f"{run}/rejects", 0)
     return result
 

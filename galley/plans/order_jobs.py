@@ -45,7 +45,7 @@ def reconcile(spark: SparkSession, desired: DesiredOrders, results: DataFrame) -
     The desired lines, order keys and lookup each feed several outputs, so they
     are materialized once.
     """
-    desired = replace(desired, lines=materialize(desired.lines), keys=materialize(desired.keys))
+    desired = replace(desired, lines=materialize(desired.lines))
     lookup = materialize(R.existing_order_lookup(desired.keys, results))
     existing = R.existing_order_lines(lookup)
     changes = R.line_changes(desired.lines, lookup, existing)
@@ -191,7 +191,8 @@ def order_sync_cycle(spark: SparkSession, tables_dir: str, as_of: dt.date | str
     """
     day = _as_date(as_of, config)
     tables = booking_tables(spark, tables_dir)
-    demand, rejects = D.demand_and_rejects(tables, config, date_range=D.horizon_range(day, config))
+    checked = materialize(D.checked_demand(tables, config, date_range=D.horizon_range(day, config)))
+    demand, rejects = D.split_checked(checked)
     desired = desired_orders(spark, tables_dir, config, demand, rejects)
     cycle = reconcile(spark, desired, order_results(read_table(spark, tables_dir, "order_pages")))
     creates = cycle.creates(config).select("service_date", "document").withColumn("kind", F.lit("create"))

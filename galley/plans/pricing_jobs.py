@@ -11,7 +11,7 @@ from galley.config import CateringConfig, DEFAULT_CONFIG
 from galley.operators import demand as D
 from galley.operators import pricing as P
 from galley.session import new_run_dir
-from galley.sinks import write_and_reload, write_audit
+from galley.sinks import materialize, write_and_reload, write_audit
 from galley.sources.tables import booking_tables, read_table
 
 
@@ -31,7 +31,7 @@ class DesiredOrders:
 def desired_orders(spark: SparkSession, tables_dir: str, config: CateringConfig = DEFAULT_CONFIG,
                    demand: DataFrame | None = None, rejects: DataFrame | None = None) -> DesiredOrders:
     if demand is None:
-        demand, rejects = D.demand_and_rejects(booking_tables(spark, tables_dir), config)
+        demand, rejects = D.split_checked(materialize(D.checked_demand(booking_tables(spark, tables_dir), config)))
     rollup = P.flight_product_rollup(demand, config)
     catalogue = P.product_catalogue(read_table(spark, tables_dir, "product_pages"))
     keys = P.order_keys(demand, config)

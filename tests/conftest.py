@@ -32,3 +32,13 @@ def sf01():
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+def build_tables(spark, folder: str, rows: dict) -> str:
+    """Write every source table to ``folder``: the given rows, or empty with its declared schema."""
+    from galley.schemas import SOURCE_DDL, source_schema
+
+    for name in SOURCE_DDL:
+        df = spark.createDataFrame(rows.get(name, []), source_schema(name))
+        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
