@@ -43,6 +43,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the session's reliable checkpoint folder and cut its lineage.
 
     Used where one intermediate result feeds several outputs, so its plan is not
-    re-run per output and a lost executor does not force a recompute from the sources.
+    re-run per output, and a lost executor re-reads the checkpoint instead of
+    recomputing from the sources.
     """
     return df.checkpoint(eager=True)
