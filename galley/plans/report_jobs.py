@@ -79,19 +79,36 @@ def weekday_demand_profile(spark: SparkSession, tables_dir: str,
         F.max("meals").alias("max_meals"))
 
 
+QUANTILES = (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))
+
+
+def quantiles_from_histogram(values: DataFrame, key: str, value: str) -> DataFrame:
+    """Per ``key``: n and, for each quantile q, the smallest value with at least q*n values
+    not above it (the nearest-rank quantile).
+
+    The values are first reduced to a histogram (key, value, count), so the work per
+    key grows with the number of distinct values, not with the number of rows.
+    """
+    hist = values.groupBy(key, value).agg(F.count(F.lit(1)).alias("c"))
+    by_value = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = hist.select(key, value, F.sum("c").over(by_value).alias("cum"),
+                      F.sum("c").over(Window.partitionBy(key)).alias("n"))
+    picks = [F.min(F.when(F.col("cum") >= F.lit(q) * F.col("n"), F.col(value))).alias(name)
+             for name, q in QUANTILES]
+    return cum.groupBy(key).agg(F.max("n").alias("n"), *picks)
+
+
 def approx_meals_per_flight_quantiles(spark: SparkSession, tables_dir: str,
                                       config: CateringConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Approximate p50, p90 and p99 of meals per flight number for each service day.
+    """Median, 90th and 99th percentile of meals per flight number for each service day.
 
-    ``percentile_approx`` keeps a bounded sketch per day (accuracy 1000, rank error
-    at most n/1000), merged across tasks, so no day's values are gathered in one place.
+    Each value is the nearest-rank quantile of the day's flight totals
+    (``quantiles_from_histogram``), so its rank range holds the quantile's rank.
     """
     totals = all_days_demand(spark, tables_dir, config).groupBy("service_date", "flight_no").agg(
         F.sum("quantity").alias("total_meals"))
-    q = F.percentile_approx("total_meals", [0.5, 0.9, 0.99], 1000)
-    return totals.groupBy("service_date").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
-        "service_date", "n", F.col("q")[0].cast("bigint").alias("p50"),
-        F.col("q")[1].cast("bigint").alias("p90"), F.col("q")[2].cast("bigint").alias("p99"))
+    return quantiles_from_histogram(totals, "service_date", "total_meals").select(
+        "service_date", "n", *[F.col(name).cast("bigint").alias(name) for name, _ in QUANTILES])
 
 
 def departure_date_shift(spark: SparkSession, tables_dir: str,

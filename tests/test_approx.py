@@ -38,5 +38,8 @@ def test_quantiles_meet_rank_bound(spark):
         got = result[row.service_date]
         assert got.n == n
         for q, value in ((0.5, got.p50), (0.9, got.p90), (0.99, got.p99)):
-            rank = sum(1 for v in values if v <= value)
-            assert math.floor((q - 0.01) * n) <= rank <= math.ceil((q + 0.01) * n), (q, rank, n)
+            # With ties a value spans the ranks (below, not_above]; that range must meet the bound.
+            below = sum(1 for v in values if v < value)
+            not_above = sum(1 for v in values if v <= value)
+            low, high = math.floor((q - 0.01) * n), math.ceil((q + 0.01) * n)
+            assert value in values and below + 1 <= high and not_above >= low, (q, below, not_above, n)
