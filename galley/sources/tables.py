@@ -49,9 +49,11 @@ def read_jdbc(spark: SparkSession, url: str, table: str, name: str, *,
               properties: dict | None = None) -> DataFrame:
     """Read a source table over JDBC, split into ``num_partitions`` range reads.
 
-    Filters on the result are pushed into the database's WHERE clause.
+    Filters on the result are pushed into the database's WHERE clause.  Zone-less
+    timestamps are read as TIMESTAMP_NTZ, as the sources declare them.
     """
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
+              .option("preferTimestampNTZ", "true"))
     if partition_column is not None:
         reader = (reader.option("partitionColumn", partition_column)
                   .option("lowerBound", lower_bound).option("upperBound", upper_bound)
