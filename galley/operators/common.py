@@ -1,12 +1,14 @@
-"""Small building blocks: top-1 per group and size-checked broadcasts."""
+"""Small building blocks: top-1 per group, numbering within groups, size-checked broadcasts."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from galley.sinks import materialize
+
 
 def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     carry: Sequence[str]) -> DataFrame:
@@ -36,3 +38,23 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def number_within(df: DataFrame, group: str, order: Sequence[Column], name: str) -> DataFrame:
+    """Add ``name``: 1, 2, ... within each ``group`` by ``order``, without one task per group.
+
+    Rows are range-partitioned by (group, order) and materialized with their
+    partition id, so a large group spans several ordered partitions.  Each partition
+    numbers its own rows, and a small table of per-partition counts gives every
+    partition its offset within the group.  ``order`` must be unique within a group.
+    """
+    keyed = df.withColumn("_key", F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)]))
+    ranged = materialize(keyed.repartitionByRange(group, "_key").withColumn("_pid", F.spark_partition_id()))
+    local = ranged.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(group, "_pid").orderBy("_key")))
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
+    return (local.join(offsets, [group, "_pid"])
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .drop("_key", "_pid", "_local", "_n", "_offset"))

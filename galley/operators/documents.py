@@ -7,11 +7,12 @@ output; nesting into one document per day is the last step.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galley.config import CateringConfig, DEFAULT_CONFIG
 from galley.functions.columns import iso_date, money_text, size_or_zero
+from galley.operators.common import number_within
 from galley.operators.reconcile import first_orders_by_ref
 from galley.schemas import CALENDAR_ITEM, MONEY
 from galley.sources.pages import error_entries, order_results
@@ -141,10 +142,10 @@ def sent_lines(lines: DataFrame, changes: DataFrame) -> DataFrame:
     flight_no, product_id."""
     posted = lines.select("service_date", F.lit("POST").alias("method"), F.col("pos").alias("sent_pos"),
                           "flight_no", "product_id")
-    by_day = Window.partitionBy("service_date").orderBy("pos")
-    patched = changes.where(F.col("line_id").isNotNull()).select(
-        "service_date", F.lit("PATCH").alias("method"),
-        F.row_number().over(by_day).cast("int").alias("sent_pos"), "flight_no", "product_id")
+    patched = number_within(
+        changes.where(F.col("line_id").isNotNull()).select("service_date", "pos", "flight_no", "product_id"),
+        "service_date", [F.col("pos")], "sent_pos").select(
+        "service_date", F.lit("PATCH").alias("method"), "sent_pos", "flight_no", "product_id")
     return posted.unionByName(patched)
 
 

@@ -7,12 +7,12 @@ equals the code, priced from the price list (0 when unlisted) and numbered per d
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galley.config import CateringConfig, DEFAULT_CONFIG
 from galley.functions.columns import calendar_text, category_rank_desc, line_text, order_ref
-from galley.operators.common import broadcast_if_small
+from galley.operators.common import broadcast_if_small, number_within
 from galley.schemas import MONEY
 from galley.sources.pages import product_entries
 
@@ -76,20 +76,19 @@ def priced_order_lines(rollup: DataFrame, catalogue: DataFrame, prices: DataFram
     """Numbered, priced order lines per day.
 
     ``pos`` numbers a day's matched groups from 1 in demand order of their first row,
-    then by delivery code.  The numbering window is partitioned by day, and a day
-    holds one row per (flight number, delivery code), the size of one order document.
+    then by delivery code (unique within a day), with ``number_within`` so a large
+    day is numbered across many tasks.
     """
     matched, _ = match_products(rollup, catalogue)
     matched = matched.where(F.col("quantity") > 0)
     price_list = broadcast_if_small(prices.select("product_id", "unit_sales_price"),
                                     config.broadcast_row_limit)
-    by_day = Window.partitionBy("service_date").orderBy(
-        "first_departure_date", "flight_no",
-        category_rank_desc(F.col("first_category"), config), "first_meal_name", "delivery_code")
+    order = [F.col("first_departure_date"), F.col("flight_no"),
+             category_rank_desc(F.col("first_category"), config), F.col("first_meal_name"),
+             F.col("delivery_code")]
     qty = F.col("quantity").cast(MONEY)
-    lines = (matched.join(price_list, "product_id", "left")
-             .join(keys, "service_date")
-             .withColumn("pos", F.row_number().over(by_day).cast("int")))
+    lines = number_within(matched.join(price_list, "product_id", "left").join(keys, "service_date"),
+                          "service_date", order, "pos")
     return lines.select(
         "service_date", "order_date", "order_ref", "pos",
         F.lit(None).cast("bigint").alias("line_id"),
