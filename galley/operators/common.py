@@ -43,13 +43,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 def number_within(df: DataFrame, group: str, order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name``: 1, 2, ... within each ``group`` by ``order``, without one task per group.
 
-    Rows are range-partitioned by (group, order) and materialized with their
-    partition id, so a large group spans several ordered partitions.  Each partition
-    numbers its own rows, and a small table of per-partition counts gives every
-    partition its offset within the group.  ``order`` must be unique within a group.
+    Rows are range-partitioned by (group, order), so a large group spans several
+    ordered partitions.  Each partition numbers its own rows, and a small table of
+    per-partition counts gives every partition its offset within the group.  The
+    input is materialized first: range bounds are sampled from it with fixed seeds,
+    so every use of the partitioning sees the same bounds, and the input's plan
+    runs once rather than once for sampling and once for the shuffle.  ``order``
+    must be unique within a group.
     """
-    keyed = df.withColumn("_key", F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)]))
-    ranged = materialize(keyed.repartitionByRange(group, "_key").withColumn("_pid", F.spark_partition_id()))
+    keyed = materialize(df.withColumn("_key", F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])))
+    ranged = keyed.repartitionByRange(group, "_key").withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy(group, "_pid").orderBy("_key")))
     earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
