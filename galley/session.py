@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,9 +35,16 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that land tables or keep stream checkpoints write below it, so that a lost
     executor or a restarted job finds its state again.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        # A local session runs on one machine, so a fresh folder on it is shared by all its tasks.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="galley-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -46,4 +46,7 @@ def materialize(df: DataFrame) -> DataFrame:
     re-run per output, and a lost executor re-reads the checkpoint instead of
     recomputing from the sources.
     """
+    from galley.session import shared_dir
+
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
