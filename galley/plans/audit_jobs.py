@@ -12,7 +12,7 @@ from galley.operators import pricing as P
 from galley.schemas import BOOKING_TABLES, source_schema
 from galley.session import new_run_dir
 from galley.sinks import write_audit
-from galley.sources.pages import page_problem
+from galley.sources.pages import order_results, page_problem
 from galley.sources.tables import read_table
 
 
@@ -217,3 +217,33 @@ def booking_source_ingest(spark: SparkSession, tables_dir: str, lake_dir: str |
         written = spark.read.parquet(f"{lake}/{name}").count()
         report.append((name, df.count(), written, len(source_schema(name).fields)))
     return spark.createDataFrame(report, "table string, rows_read bigint, rows_written bigint, columns int")
+
+
+def existing_order_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per looked-up reference: how its landed results deviate from one clean active order.
+
+    Counts exact and deleted matches, tells whether the first exact match (by page,
+    then position) is deleted and hides a later active one, and counts near
+    references that only start with the looked-up one.  Unreadable bodies are skipped.
+    """
+    pages = read_table(spark, tables_dir, "order_pages")
+    results = order_results(pages)
+    ref, wanted = F.col("order.ref"), F.col("request_ref")
+    exact = ref == wanted
+    deleted = F.coalesce(F.col("order.deleted"), F.lit(False))
+    position = F.struct("page_no", "result_pos")
+    per_ref = results.groupBy("request_ref").agg(
+        F.count(F.when(exact, 1)).alias("exact_matches"),
+        F.count(F.when(exact & deleted, 1)).alias("deleted_matches"),
+        F.min(F.when(exact, F.struct(position.alias("at"), deleted.alias("deleted")))).alias("first"),
+        F.max(F.when(exact & ~deleted, position)).alias("last_active"),
+        F.count(F.when(ref.startswith(wanted) & (ref != wanted), 1)).alias("near_refs"))
+    refs = pages.select("request_ref").distinct()
+    first_deleted = F.col("first.deleted")
+    return refs.join(per_ref, "request_ref", "left").select(
+        "request_ref",
+        F.coalesce("exact_matches", F.lit(0)).alias("exact_matches"),
+        F.coalesce("deleted_matches", F.lit(0)).alias("deleted_matches"),
+        first_deleted.alias("first_is_deleted"),
+        F.coalesce(first_deleted & (F.col("last_active") > F.col("first.at")), F.lit(False)).alias("hidden_active"),
+        F.coalesce("near_refs", F.lit(0)).alias("near_refs"))
