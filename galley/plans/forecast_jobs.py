@@ -38,10 +38,21 @@ def horizon_and_final(meal_booking: DataFrame, flight: DataFrame, per_booking: D
         "flight_id", "service_date", "delivery_code", F.col("meals").alias("final_meals"))
     known = versions.join(per_booking.withColumnRenamed("meal_booking_id", "horizon_id"), "horizon_id").select(
         "flight_id", "service_date", "delivery_code", F.col("meals").alias("horizon_meals"))
-    return (final.join(known, ["flight_id", "service_date", "delivery_code"], "full")
-            .select("flight_id", "service_date", "delivery_code",
-                    F.coalesce("horizon_meals", F.lit(0)).alias("horizon_meals"),
-                    F.coalesce("final_meals", F.lit(0)).alias("final_meals")))
+    f, k = final.alias("f"), known.alias("k")
+    # A null delivery code is a code of its own, so it must join null-safely.
+    same = ((F.col("f.flight_id") == F.col("k.flight_id")) & (F.col("f.service_date") == F.col("k.service_date"))
+            & F.col("f.delivery_code").eqNullSafe(F.col("k.delivery_code")))
+    return f.join(k, same, "full").select(
+        *[F.coalesce(F.col(f"f.{c}"), F.col(f"k.{c}")).alias(c) for c in ("flight_id", "service_date", "delivery_code")],
+        F.coalesce("horizon_meals", F.lit(0)).alias("horizon_meals"),
+        F.coalesce("final_meals", F.lit(0)).alias("final_meals"))
+
+
+def _join_by_code_and_day(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Left join on (delivery_code, service_date), a null code matching a null code."""
+    r = right.withColumnsRenamed({"delivery_code": "_code", "service_date": "_day"})
+    same = F.col("delivery_code").eqNullSafe(F.col("_code")) & (F.col("service_date") == F.col("_day"))
+    return left.join(r, same, "left").drop("_code", "_day")
 
 
 def forecast(pairs: DataFrame) -> DataFrame:
@@ -61,7 +72,7 @@ def forecast(pairs: DataFrame) -> DataFrame:
         F.when(F.sum("day_horizon").over(earlier) > 0,
                F.sum("day_final").over(earlier) / F.sum("day_horizon").over(earlier))
         .otherwise(F.lit(1.0)).cast("double").alias("growth"))
-    scored = pairs.join(ratios, ["delivery_code", "service_date"], "left").withColumn(
+    scored = _join_by_code_and_day(pairs, ratios).withColumn(
         "scaled", F.round(F.col("horizon_meals") * F.coalesce("growth", F.lit(1.0))).cast("bigint"))
     day_errors = scored.groupBy("delivery_code", "service_date").agg(
         F.sum(F.abs(F.col("scaled") - F.col("final_meals"))).alias("scaled_err"),
@@ -71,7 +82,7 @@ def forecast(pairs: DataFrame) -> DataFrame:
         (F.coalesce(F.sum("scaled_err").over(earlier), F.lit(0))
          < F.coalesce(F.sum("carry_err").over(earlier), F.lit(0))).alias("use_scaled"))
     predicted = F.when(F.col("use_scaled"), F.col("scaled")).otherwise(F.col("horizon_meals"))
-    return (scored.join(choice, ["delivery_code", "service_date"], "left")
+    return (_join_by_code_and_day(scored, choice)
             .select("service_date", "flight_id", "delivery_code", "horizon_meals", "growth",
                     F.when(F.col("use_scaled"), F.lit("scaled")).otherwise(F.lit("carry")).alias("method"),
                     predicted.alias("predicted_meals"), "final_meals")
