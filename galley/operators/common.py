@@ -41,23 +41,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
 
 
 def number_within(df: DataFrame, group: str, order: Sequence[Column], name: str) -> DataFrame:
-    """Add ``name``: 1, 2, ... within each ``group`` by ``order``, without one task per group.
+    """Add ``name``: 1, 2, ... (bigint) within each ``group`` by ``order``, without one task per group.
 
     Rows are range-partitioned by (group, order), so a large group spans several
-    ordered partitions.  Each partition numbers its own rows, and a small table of
-    per-partition counts gives every partition its offset within the group.  The
-    input is materialized first: range bounds are sampled from it with fixed seeds,
-    so every use of the partitioning sees the same bounds, and the input's plan
-    runs once rather than once for sampling and once for the shuffle.  ``order``
-    must be unique within a group.
+    ordered partitions, and are stored once together with their partition's number.
+    Both the numbering within a partition and the offsets between partitions read
+    that stored copy: a second range shuffle would sample other bounds, and the two
+    would disagree.  Rows that tie on ``order`` are numbered in any order.  Keep
+    ``df`` cheap to compute or materialized, since choosing the bounds samples it.
     """
-    keyed = materialize(df.withColumn("_key", F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)])))
-    ranged = keyed.repartitionByRange(group, "_key").withColumn("_pid", F.spark_partition_id())
+    keyed = df.withColumn("_key", F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)]))
+    ranged = materialize(keyed.repartitionByRange(group, "_key").withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy(group, "_pid").orderBy("_key")))
     earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ranged.groupBy(group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))))
-    return (local.join(offsets, [group, "_pid"])
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
-            .drop("_key", "_pid", "_local", "_n", "_offset"))
+               .select(F.col(group).alias("_group"), F.col("_pid").alias("_part"),
+                       F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")))
+    same_part = local[group].eqNullSafe(offsets["_group"]) & (local["_pid"] == offsets["_part"])
+    return (local.join(offsets, same_part)
+            .withColumn(name, F.col("_offset") + F.col("_local"))
+            .drop("_key", "_pid", "_local", "_group", "_part", "_offset"))

@@ -145,7 +145,8 @@ def sent_lines(lines: DataFrame, changes: DataFrame) -> DataFrame:
     patched = number_within(
         changes.where(F.col("line_id").isNotNull()).select("service_date", "pos", "flight_no", "product_id"),
         "service_date", [F.col("pos")], "sent_pos").select(
-        "service_date", F.lit("PATCH").alias("method"), "sent_pos", "flight_no", "product_id")
+        "service_date", F.lit("PATCH").alias("method"), F.col("sent_pos").cast("int").alias("sent_pos"),
+        "flight_no", "product_id")
     return posted.unionByName(patched)
 
 

@@ -90,7 +90,7 @@ def priced_order_lines(rollup: DataFrame, catalogue: DataFrame, prices: DataFram
     lines = number_within(matched.join(price_list, "product_id", "left").join(keys, "service_date"),
                           "service_date", order, "pos")
     return lines.select(
-        "service_date", "order_date", "order_ref", "pos",
+        "service_date", "order_date", "order_ref", F.col("pos").cast("int").alias("pos"),
         F.lit(None).cast("bigint").alias("line_id"),
         "flight_no", "product_id", qty.alias("qty"),
         line_text(F.col("flight_no"), F.col("name"), config).alias("line_text"),

@@ -32,3 +32,16 @@ def test_first_per_group_matches_sorting(spark):
     got = {r.k: r.c for r in first_per_group(df, ["k"], [F.col("o")], ["c"]).collect()}
     # Ascending with nulls first, as Spark sorts.
     assert got == {"a": "y", "b": "w", None: "m"}
+
+
+def test_number_within_keeps_every_row_under_adaptive_execution(spark):
+    """Columns outside the sort key and coalesced partitions must not make numbering and offsets disagree."""
+    rows = 120_000
+    df = (spark.range(rows).repartition(9)
+          .select((F.col("id") % 40).alias("g"), F.hash("id").alias("v"), "id",
+                  F.repeat(F.lit("wide "), F.col("id").cast("int") % 50).alias("note")))
+    got = number_within(df, "g", [F.col("v"), F.col("id")], "n")
+    per_group = got.groupBy("g").agg(F.count("*").alias("rows"), F.countDistinct("n").alias("numbers"),
+                                     F.min("n").alias("low"), F.max("n").alias("high")).collect()
+    assert len(per_group) == 40
+    assert all((r.rows, r.numbers, r.low, r.high) == (3000, 3000, 1, 3000) for r in per_group)
