@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galley.llm import packing, sharding
+from galley.llm import packing, quality, secrets, sentencepiece_codec, sharding, simhash, toxicity, \
+    vector_search
 from galley.sinks import materialize
 
 
@@ -34,3 +35,56 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = sharding.shard_documents(documents(spark, tables_dir), 24)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          "slot", F.lit(None).cast("int").alias("grown_shard"), "tokens")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The counts that describe every document's text, and whether the quality rules keep it."""
+    return quality.judge_documents(documents(spark, tables_dir), ["doc_id"])
+
+
+def sentencepiece_digests(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    coded = sentencepiece_codec.encode_and_decode(
+        documents(spark, tables_dir), tokenizer_path("piece_bpe_32k.model", tokenizer_dir), ["doc_id"])
+    return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many secrets of each kind every document holds, and where."""
+    found = secrets.find_secrets(documents(spark, tables_dir), ["doc_id"])
+    spans = F.col("secrets")
+
+    def count(kind: str):
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    def joined(of):
+        return F.concat_ws(",", F.transform(of, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    base = F.filter(spans, lambda s: s["kind"] != "literal")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(joined(base), 256).alias("base_sha256"), joined(spans).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, learned from labelled documents that are not held out."""
+    docs = documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
+    scorer = toxicity.train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    scored = toxicity.score_documents(docs, scorer, ["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint over 3-word shingles and its group of near duplicates, 2 bits apart at most."""
+    groups = simhash.near_duplicate_groups(documents(spark, tables_dir), radius=2)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def embedding_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 best other vectors for every 50th vector id."""
+    vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    return vector_search.top_matches(vectors, F.col("vec_id") % 50 == 0, 5)
