@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galley.llm import packing, quality, secrets, sentencepiece_codec, sharding, simhash, toxicity, \
-    vector_search
+from galley.llm import (licenses, packing, quality, repeated_passages, secrets, sentencepiece_codec, sharding, simhash,
+                        toxicity, vector_search)
 from galley.sinks import materialize
 
 
@@ -21,15 +21,19 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    pieces = packing.tokenize_pieces(documents(spark, tables_dir),
-                                     tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir))
+    pieces = packing.tokenize_pieces(docs, tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir))
     # The ids stay behind: only their checksum travels on with the piece.
     placed = materialize(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
     return packing.pack_pieces(placed, [F.col("doc_id"), F.col("start")])
 
 
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The packing of all documents."""
+    return pack_documents(documents(spark, tables_dir))
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's place in 24 shards of near equal size."""
     placed = sharding.shard_documents(documents(spark, tables_dir), 24)
@@ -88,3 +92,14 @@ def embedding_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 best other vectors for every 50th vector id."""
     vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
     return vector_search.top_matches(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once."""
+    cleaned = repeated_passages.remove_repeated_passages(documents(spark, tables_dir), ["doc_id"])
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every license notice in every document, with its place and how much of the usual wording it has."""
+    return licenses.scan_licenses(documents(spark, tables_dir), ["doc_id"])
