@@ -34,26 +34,27 @@ _BITS = {_NAMES: 48, _STRINGS: 64}
 _BASE = 0x9E3779B97F4A7C15
 
 
-def prefix_fingerprints(data: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit fingerprint of the ``length`` bytes from each position, by doubling."""
-    power = np.random.default_rng(73).integers(1, 2**63, 256, dtype=np.uint64)[data]
-    done, result, span = 0, None, 1
-    while True:
-        if length & span:
-            if result is None:
-                result = power
-            else:
-                size = max(len(power) - done, 0)
-                result = result[:size] * np.uint64(pow(_BASE, span, 2**64)) + power[done:done + size]
-            done += span
-        if 2 * span > length:
-            break
-        size = max(len(power) - span, 0)
-        power = power[:size] * np.uint64(pow(_BASE, span, 2**64)) + power[span:span + size]
-        span *= 2
-    result = result ^ (result >> np.uint64(31))
-    result *= np.uint64(0xBF58476D1CE4E5B9)
-    return result ^ (result >> np.uint64(29))
+class Fingerprints:
+    """64-bit fingerprints of the bytes from any position on, from one running polynomial sum."""
+
+    def __init__(self, data: np.ndarray):
+        digits = np.random.default_rng(73).integers(1, 2**63, 256, dtype=np.uint64)
+        self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(digits[data] * self._powers(_BASE, len(data)), out=self._sums[1:])
+        # An odd base has an inverse modulo 2**64, which takes a sum back to the power it would start at.
+        self._inverse = self._powers(pow(_BASE, -1, 2**64), len(data))
+
+    @staticmethod
+    def _powers(base: int, count: int) -> np.ndarray:
+        powers = np.full(count, base, dtype=np.uint64)
+        powers[:1] = 1
+        return np.cumprod(powers, out=powers)
+
+    def of(self, places: np.ndarray, length: int) -> np.ndarray:
+        found = (self._sums[places + length] - self._sums[places]) * self._inverse[places]
+        found ^= found >> np.uint64(31)
+        found *= np.uint64(0xBF58476D1CE4E5B9)
+        return found ^ (found >> np.uint64(29))
 
 
 class Block:
@@ -65,12 +66,12 @@ class Block:
         lengths = np.array([len(t) for t in texts], dtype=np.int64)
         self.ends = np.cumsum(lengths)
         self.starts = self.ends - lengths
+        self._fingerprints = Fingerprints(self.data)
         self._room = np.repeat(self.ends, lengths) - np.arange(len(self.data))
 
     def _question(self, places: np.ndarray, length: int, kind: int) -> tuple:
         """The places asked about, their distinct keys in order, each place's key, and which keys recur here."""
-        keys = prefix_fingerprints(self.data, length)[places] >> np.uint64(64 - _BITS[kind]) if len(places) \
-            else np.zeros(0, dtype=np.uint64)
+        keys = self._fingerprints.of(places, length) >> np.uint64(64 - _BITS[kind])
         distinct, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
         return places, distinct, which, counts > 1
 
@@ -85,8 +86,10 @@ class Block:
     def strings(self, shared: np.ndarray) -> tuple:
         """Question 2: does this whole string occur elsewhere?  Asked where a sampled name is shared."""
         edges = np.zeros(len(self.data) + 1, dtype=np.int32)
-        np.add.at(edges, np.maximum(shared - PERIOD + 1, 0), 1)
-        np.add.at(edges, shared + 1, -1)
+        first = shared - PERIOD + 1
+        edges[0] += int((first < 0).sum())
+        edges[first[first >= 0]] += 1
+        edges[shared + 1] -= 1
         near = np.cumsum(edges[:-1]) > 0
         return self._question(np.flatnonzero(near & (self._room >= self.width)), self.width, _STRINGS)
 
@@ -94,7 +97,7 @@ class Block:
         """Which bytes lie in a string that starts at one of the places ``found``."""
         edges = np.zeros(len(self.data) + 1, dtype=np.int32)
         edges[found] += 1
-        np.add.at(edges, found + self.width, -1)
+        edges[found + self.width] -= 1
         return np.cumsum(edges[:-1]) > 0
 
 
