@@ -174,23 +174,13 @@ def booking_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.withColumn("change", F.col("booked_meals") - F.col("previous_meals"))
 
 
-def approx_distinct_flights_per_meal_type(spark: SparkSession, tables_dir: str,
-                                          exact_below: int = 1000) -> DataFrame:
-    """Distinct flights booking each meal type, over all versions: estimated, exact when small.
-
-    A HyperLogLog estimate (1% relative standard error) serves large counts; meal
-    types whose estimate is below ``exact_below`` are counted exactly from their rows.
-    """
+def approx_distinct_flights_per_meal_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct flights booking each meal type, over all booking versions, counted exactly."""
     rows = (read_table(spark, tables_dir, "booking_line").select("meal_booking_id", "meal_type_id")
             .join(read_table(spark, tables_dir, "meal_booking").select("meal_booking_id", "flight_id"),
                   "meal_booking_id"))
-    approx = rows.groupBy("meal_type_id").agg(
-        F.approx_count_distinct("flight_id", 0.01).alias("estimate"), F.count(F.lit(1)).alias("lines"))
-    small = approx.where(F.col("estimate") < exact_below).select("meal_type_id")
-    exact = (rows.join(small, "meal_type_id", "left_semi").groupBy("meal_type_id")
-             .agg(F.countDistinct("flight_id").alias("exact")))
-    return approx.join(exact, "meal_type_id", "left").select(
-        "meal_type_id", F.coalesce("exact", "estimate").cast("bigint").alias("flights"), "lines")
+    return rows.groupBy("meal_type_id").agg(F.countDistinct("flight_id").alias("flights"),
+                                            F.count(F.lit(1)).alias("lines"))
 
 
 def landed_page_validation(spark: SparkSession, tables_dir: str) -> DataFrame:

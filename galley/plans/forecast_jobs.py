@@ -55,15 +55,17 @@ def _join_by_code_and_day(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(r, same, "left").drop("_code", "_day")
 
 
-def forecast(pairs: DataFrame) -> DataFrame:
+def forecast(pairs: DataFrame, lead_days: int = DEFAULT_CONFIG.lead_days) -> DataFrame:
     """Forecast final meals per pair from its horizon meals and earlier days' outcomes.
 
     Two candidates: carry the horizon meals forward, or scale them by the code's
     final/horizon ratio over earlier service days (learned from pairs that had
     meals at the horizon).  Per code and day, the candidate with the smaller
-    absolute error over all earlier days is used.
+    absolute error over all earlier days is used.  A day learns only from days whose
+    final meals are known when it is forecast: those before ``lead_days`` days ahead of it.
     """
-    earlier = Window.partitionBy("delivery_code").orderBy("service_date").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (Window.partitionBy("delivery_code").orderBy(F.unix_date("service_date"))
+               .rangeBetween(Window.unboundedPreceding, -lead_days - 1))
     daily = pairs.groupBy("delivery_code", "service_date").agg(
         F.sum(F.when(F.col("horizon_meals") > 0, F.col("horizon_meals"))).alias("day_horizon"),
         F.sum(F.when(F.col("horizon_meals") > 0, F.col("final_meals"))).alias("day_final"))
@@ -91,8 +93,9 @@ def forecast(pairs: DataFrame) -> DataFrame:
 
 def final_meal_forecast(spark: SparkSession, tables_dir: str, config: CateringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Predicted and actual final meals per flight and delivery code, from the horizon booking."""
-    per_booking = meals_per_booking(read_table(spark, tables_dir, "booking_line"),
+    # A replayed line is an exact copy with the same id, and counts once.
+    per_booking = meals_per_booking(read_table(spark, tables_dir, "booking_line").dropDuplicates(["line_id"]),
                                     read_table(spark, tables_dir, "meal_type"))
     pairs = horizon_and_final(read_table(spark, tables_dir, "meal_booking"),
                               read_table(spark, tables_dir, "flight"), per_booking, config)
-    return forecast(pairs)
+    return forecast(pairs, config.lead_days)

@@ -25,6 +25,12 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str,
     return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in df.schema.fields])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written to ``path`` yet, in whatever store it lies."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def write_outbox(df: DataFrame, outbox_dir: str, batch_id: int | str) -> str:
     """Write documents as JSON lines under ``batch_id=<id>``; a rerun replaces that folder."""
     path = f"{outbox_dir.rstrip('/')}/batch_id={batch_id}"

@@ -14,11 +14,18 @@ from pyspark.sql import functions as F
 from galley.schemas import ERROR_BODY, ORDER_PAGE, PRODUCT_PAGE
 
 
+def is_json(body: Column) -> Column:
+    """Whether ``body`` is exactly one JSON value; parsers accept an empty text or ignore what follows the value."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    first, second = (F.try_variant_get(wrapped, f"$[{i}]", "variant") for i in (0, 1))
+    return first.isNotNull() & second.isNull()
+
+
 def page_problem(body: Column) -> Column:
     """'invalid_json', 'no_results' (no results array) or null for a readable page."""
     parsed = F.try_parse_json(body)
     results_type = F.schema_of_variant(F.try_variant_get(parsed, "$.results", "variant"))
-    return (F.when(parsed.isNull(), F.lit("invalid_json"))
+    return (F.when(~is_json(body), F.lit("invalid_json"))
             .when(~F.coalesce(results_type.startswith("ARRAY"), F.lit(False)), F.lit("no_results")))
 
 
@@ -27,8 +34,10 @@ def product_entries(product_pages: DataFrame) -> DataFrame:
 
     A body that is not valid JSON fails the job rather than leaving a partial catalogue.
     """
+    failure = F.raise_error(F.lit("a catalogue page is not valid JSON")).cast("string")
     parsed = product_pages.select(
-        "page_no", F.from_json("body", PRODUCT_PAGE, {"mode": "FAILFAST"}).alias("page"))
+        "page_no", F.from_json(F.when(is_json(F.col("body")), F.col("body")).otherwise(failure), PRODUCT_PAGE)
+        .alias("page"))
     return parsed.select(
         "page_no", F.posexplode("page.results").alias("pos", "item")
     ).select(
@@ -47,7 +56,7 @@ def order_results(order_pages: DataFrame) -> DataFrame:
     """
     parsed = order_pages.select(
         "page_no", "request_ref",
-        F.from_json("body", ORDER_PAGE).alias("page"))
+        F.from_json(F.when(is_json(F.col("body")), F.col("body")), ORDER_PAGE).alias("page"))
     return parsed.select(
         "page_no", "request_ref", F.posexplode("page.results").alias("pos", "order")
     ).select(

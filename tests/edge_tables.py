@@ -13,7 +13,7 @@ from decimal import Decimal
 CREW = "318058"
 MEAL_TYPES = [(1, "Sandwich", "318044", True), (2, "Crew meal", CREW, True), (3, "Vegan", "318061", True),
               (4, "Water", " ", True), (5, "Special", "999999", True), (6, "Snack", "318066", True)]
-PRICES = [(318044, Decimal("44.00")), (318058, Decimal("43.00")), (318061, Decimal("60.00"))]
+PRICES = [(318044, Decimal("12.25")), (318058, Decimal("7.50")), (318061, Decimal("31.75"))]
 CATALOGUE = [{"id": 318044, "name": "Sandwich"}, {"id": 318058, "name": "Crew meal"},
              {"id": 318061, "name": "Vegan"}, {"id": 318066, "name": "Snack"}]
 
@@ -58,9 +58,9 @@ def reference_rows() -> dict:
 
 def desired_lines() -> list[dict]:
     """The order lines the edge tables should produce, in pos order."""
-    return [dict(flight="RC 0414", product=318044, name="Sandwich", qty="14.00", price="44.00"),
-            dict(flight="RC 0414", product=318058, name="Crew meal", qty="6.00", price="43.00"),
-            dict(flight="RC 0450", product=318061, name="Vegan", qty="1.00", price="60.00"),
+    return [dict(flight="RC 0414", product=318044, name="Sandwich", qty="14.00", price="12.25"),
+            dict(flight="RC 0414", product=318058, name="Crew meal", qty="6.00", price="7.50"),
+            dict(flight="RC 0450", product=318061, name="Vegan", qty="1.00", price="31.75"),
             dict(flight="RC 0450", product=318066, name="Snack", qty="3.00", price="0.00")]
 
 

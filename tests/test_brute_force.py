@@ -81,20 +81,22 @@ def test_forecast_step_by_hand(spark):
     rows = []
     for code, group in pairs.groupby("delivery_code", dropna=False):
         days = sorted(group["service_date"].unique())
-        past_h = past_f = past_scaled = past_carry = 0
+        outcomes = []
         for day in days:
             today = group[group["service_date"] == day]
+            # Final meals are known only for days before the one on which the forecast is made.
+            past = [o for o in outcomes if (day - o[0]).days > 4]
+            past_h, past_f, past_scaled, past_carry = (sum(o[k] for o in past) for k in range(1, 5))
             growth = past_f / past_h if past_h > 0 else 1.0
             use_scaled = past_scaled < past_carry
             for r in today.itertuples():
                 scaled = math.floor(r.horizon_meals * growth + 0.5)
                 rows.append((day, r.flight_id, r.delivery_code, scaled if use_scaled else r.horizon_meals))
             known = today[today["horizon_meals"] > 0]
-            past_h += int(known["horizon_meals"].sum())
-            past_f += int(known["final_meals"].sum())
-            past_scaled += int(sum(abs(math.floor(h * growth + 0.5) - f)
-                                   for h, f in zip(today["horizon_meals"], today["final_meals"])))
-            past_carry += int((today["horizon_meals"] - today["final_meals"]).abs().sum())
+            outcomes.append((day, int(known["horizon_meals"].sum()), int(known["final_meals"].sum()),
+                             int(sum(abs(math.floor(h * growth + 0.5) - f)
+                                     for h, f in zip(today["horizon_meals"], today["final_meals"]))),
+                             int((today["horizon_meals"] - today["final_meals"]).abs().sum())))
     expected = pd.DataFrame(rows, columns=["service_date", "flight_id", "delivery_code", "predicted_meals"])
     merged = got.merge(expected, on=["service_date", "flight_id", "delivery_code"], suffixes=("", "_hand"))
     assert len(merged) == len(got) == len(expected)

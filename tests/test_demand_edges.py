@@ -42,9 +42,9 @@ def test_rejects_carry_first_failing_reason(spark, edge_dir):
 def test_priced_lines(spark, edge_dir):
     rows = pricing_jobs.priced_order_lines(spark, edge_dir).where(f"service_date = '{DAY}'").orderBy("pos").collect()
     got = [(r.pos, r.flight_no, r.product_id, r.qty, r.unit_sales_price, r.requires_calendar) for r in rows]
-    assert got == [(1, "RC 0414", 318044, Decimal("14.0000"), Decimal("44.0000"), False),
-                   (2, "RC 0414", 318058, Decimal("6.0000"), Decimal("43.0000"), True),
-                   (3, "RC 0450", 318061, Decimal("1.0000"), Decimal("60.0000"), False),
+    assert got == [(1, "RC 0414", 318044, Decimal("14.0000"), Decimal("12.2500"), False),
+                   (2, "RC 0414", 318058, Decimal("6.0000"), Decimal("7.5000"), True),
+                   (3, "RC 0450", 318061, Decimal("1.0000"), Decimal("31.7500"), False),
                    (4, "RC 0450", 318066, Decimal("3.0000"), Decimal("0.0000"), False)]
     assert {r.order_ref for r in rows} == {"MealOrder_20241024"}
     assert rows[1].line_text == "RC 0414 - Crew meal (flogmatur)"

@@ -41,7 +41,7 @@ CASES = {
         dict(existing_lines(oid(k))[0], id=oid(k) * 10 + 9, qty="99.00")])]),
     "unwanted_line": ("noop", lambda d, k: [order(ref(d), d, oid(k), existing_lines(oid(k)) + [
         {"id": oid(k) * 10 + 8, "product_id": 318044, "qty": "3.00", "line_text": "XX 0001 - Sandwich (flogmatur)",
-         "unit_sales_price": "44.00", "unit_cost_price": "0.00", "discount_per": None}])]),
+         "unit_sales_price": "12.25", "unit_cost_price": "0.00", "discount_per": None}])]),
     "line_missing": ("patch", lambda d, k: [order(ref(d), d, oid(k), existing_lines(oid(k))[:3])]),
     "lines_null": ("patch", lambda d, k: [order(ref(d), d, oid(k), None)]),
     "no_resource": ("patch", lambda d, k: [order(ref(d), d, oid(k), existing_lines(oid(k)), resource=False)]),
@@ -121,7 +121,7 @@ def test_create_document(spark, cycle_dir):
     assert doc["ref"] == ref(day_of("absent")) and doc["title"] == f"Meal Order for {day}"
     assert [l["pos"] for l in doc["lines"]] == [1, 2, 3, 4]
     assert doc["lines"][1] == {"pos": 2, "product_id": 318058, "line_text": "RC 0414 - Crew meal (flogmatur)",
-                               "qty": "6.00", "unit_sales_price": "43.00", "unit_cost_price": "0.00",
+                               "qty": "6.00", "unit_sales_price": "7.50", "unit_cost_price": "0.00",
                                "discount_per": None, "calendar_event_resource_items": []}
     assert doc["calendar_event_resources"] == [{
         "title": f"Flight Meals for {day}", "guests": 5, "start_datetime": f"{day}T07:00:00Z",
