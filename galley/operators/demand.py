@@ -66,7 +66,11 @@ def enriched_lines(tables: BookingTables, config: CateringConfig = DEFAULT_CONFI
     one row per matching extra_order row, or one row with 0 extras when none.
     """
     flights = dated_flights(tables, days, date_range)
-    latest = latest_bookings(tables.meal_booking).select("flight_id", "meal_booking_id")
+    bookings = tables.meal_booking
+    if days is not None or date_range is not None:
+        # Only the chosen days' bookings are worth aggregating.
+        bookings = bookings.join(flights.select("flight_id"), "flight_id", "left_semi")
+    latest = latest_bookings(bookings).select("flight_id", "meal_booking_id")
     # Resolve the small per-flight side first, so the largest table is shuffled once,
     # on meal_booking_id, against one row per flight.
     booking_flight = latest.join(flights, "flight_id")

@@ -136,6 +136,34 @@ def created_id_backfill(lines: DataFrame, actions: DataFrame, readback_pages: Da
                          F.col("resource_id").alias("calendar_resource_id"), reason.alias("reject_reason"))
 
 
+def follow_up_patches(lines: DataFrame, actions: DataFrame, flights: DataFrame, readback_pages: DataFrame,
+                      config: CateringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row per create day: the patch that puts the created order's lines on the calendar, or why there is none.
+
+    The read-back order gives the ids of the order, its calendar resource and its lines.
+    Lines that the service did not store are left out.
+    """
+    creates = actions.where(F.col("action") == "create").select("service_date", "order_ref", "order_date")
+    orders = first_orders_by_ref(order_results(readback_pages))
+    order = F.col("order")
+    resource_id = F.try_element_at(order["calendar_event_resources"], F.lit(1))["id"]
+    lookup = creates.join(orders, creates["order_ref"] == orders["ref"], "left").select(
+        "service_date", "order_ref", order["id"].alias("order_id"), F.col("order_date").alias("delivery_date"),
+        resource_id.alias("calendar_resource_id"),
+        F.when(order.isNull(), F.lit("not_found")).when(resource_id.isNull(), F.lit("no_calendar_resource"))
+        .alias("reject_reason"))
+    ids = created_id_backfill(lines, actions, readback_pages).where(
+        F.col("reject_reason").isNull() & F.col("line_id").isNotNull()).select("service_date", "pos", "line_id")
+    known = lines.drop("line_id").join(ids, ["service_date", "pos"])
+    days = lookup.where(F.col("reject_reason").isNull()).select("service_date", "order_ref",
+                                                                F.lit("patch").alias("action"))
+    documents = patch_documents(known, days, lookup, flights, config).select("service_date", "document")
+    counts = known.groupBy("service_date").agg(F.count(F.lit(1)).alias("n"))
+    return (lookup.join(documents, "service_date", "left").join(counts, "service_date", "left")
+            .select("service_date", "order_ref", "order_id", "reject_reason", "document",
+                    F.when(F.col("reject_reason").isNull(), F.coalesce("n", F.lit(0))).cast("bigint").alias("n_lines")))
+
+
 def sent_lines(lines: DataFrame, changes: DataFrame) -> DataFrame:
     """The lines each request carried, by method: POST sends all desired lines in pos
     order, PATCH the matched ones in pos order.  Columns: service_date, method, sent_pos,

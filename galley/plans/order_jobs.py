@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,22 +15,39 @@ from galley.operators import documents as Doc
 from galley.operators import reconcile as R
 from galley.plans.demand_jobs import _as_date
 from galley.plans.pricing_jobs import DesiredOrders, desired_orders, flight_list
-from galley.session import new_run_dir
-from galley.sinks import materialize, write_and_reload, write_audit, write_outbox
+from galley.session import job_dir, new_run_dir
+from galley.sinks import materialize, write_audit, write_outbox
 from galley.sources.pages import order_results
 from galley.sources.tables import booking_tables, read_table
 
 
-@dataclass(frozen=True)
+@dataclass
 class OrderCycle:
-    """Lazy DataFrames of one reconciliation over the chosen days."""
+    """One reconciliation over the chosen days; each table is planned when it is first asked for."""
 
     desired: DesiredOrders
-    lookup: DataFrame
-    existing: DataFrame
-    changes: DataFrame
-    actions: DataFrame
-    flights: DataFrame
+    results: DataFrame
+
+    @cached_property
+    def lookup(self) -> DataFrame:
+        """The existing order of each day, stored once, since it needs every landed page parsed."""
+        return materialize(R.existing_order_lookup(self.desired.keys, self.results))
+
+    @cached_property
+    def existing(self) -> DataFrame:
+        return R.existing_order_lines(self.lookup)
+
+    @cached_property
+    def changes(self) -> DataFrame:
+        return R.line_changes(self.desired.lines, self.lookup, self.existing)
+
+    @cached_property
+    def actions(self) -> DataFrame:
+        return R.order_actions(self.desired.lines, self.lookup, self.changes)
+
+    @cached_property
+    def flights(self) -> DataFrame:
+        return flight_list(self.desired.lines)
 
     def creates(self, config: CateringConfig = DEFAULT_CONFIG) -> DataFrame:
         return Doc.create_documents(self.desired.lines, self.actions, config)
@@ -40,17 +58,8 @@ class OrderCycle:
 
 
 def reconcile(spark: SparkSession, desired: DesiredOrders, results: DataFrame) -> OrderCycle:
-    """Reconcile ``desired`` with the order elements in ``results`` (see ``order_results``).
-
-    The desired lines, order keys and lookup each feed several outputs, so they
-    are materialized once.
-    """
-    desired = replace(desired, lines=materialize(desired.lines))
-    lookup = materialize(R.existing_order_lookup(desired.keys, results))
-    existing = R.existing_order_lines(lookup)
-    changes = R.line_changes(desired.lines, lookup, existing)
-    actions = R.order_actions(desired.lines, lookup, changes)
-    return OrderCycle(desired, lookup, existing, changes, actions, flight_list(desired.lines))
+    """Reconcile ``desired`` with the order elements in ``results`` (see ``order_results``)."""
+    return OrderCycle(desired, results)
 
 
 def order_cycle(spark: SparkSession, tables_dir: str, config: CateringConfig = DEFAULT_CONFIG) -> OrderCycle:
@@ -90,7 +99,7 @@ def create_documents(spark: SparkSession, tables_dir: str, config: CateringConfi
                      batch_id: int = 0) -> DataFrame:
     """Create documents of the days needing a new order, written to the outbox of ``batch_id``."""
     docs = order_cycle(spark, tables_dir, config).creates(config)
-    outbox = f"{new_run_dir(spark, 'create_documents')}/outbox"
+    outbox = f"{job_dir(spark, 'create_documents')}/outbox"
     path = write_outbox(docs, outbox, batch_id)
     return spark.read.schema(docs.schema).json(path).select(*docs.columns)
 
@@ -99,7 +108,7 @@ def patch_documents(spark: SparkSession, tables_dir: str, config: CateringConfig
                     batch_id: int = 0) -> DataFrame:
     """Patch documents of the days whose order changed, with their order id, written to the outbox."""
     docs = order_cycle(spark, tables_dir, config).patches(config)
-    outbox = f"{new_run_dir(spark, 'patch_documents')}/outbox"
+    outbox = f"{job_dir(spark, 'patch_documents')}/outbox"
     path = write_outbox(docs, outbox, batch_id)
     return spark.read.schema(docs.schema).json(path).select(*docs.columns)
 
@@ -187,7 +196,8 @@ def order_sync_cycle(spark: SparkSession, tables_dir: str, as_of: dt.date | str
     """One cycle for the horizon day ``as_of + lead_days``: its action and outgoing document.
 
     Demand is computed for that day only; rejects and unmatched codes go to the
-    audit, the document to the outbox, and a noop day writes nothing.
+    audit, the document to the outbox, and a noop day writes nothing.  A rerun of the
+    same batch replaces its files.
     """
     day = _as_date(as_of, config)
     tables = booking_tables(spark, tables_dir)
@@ -201,12 +211,15 @@ def order_sync_cycle(spark: SparkSession, tables_dir: str, as_of: dt.date | str
     result = cycle.actions.join(docs, "service_date", "left").select(
         "service_date", "order_ref", "action",
         F.when(F.col("action") != "noop", F.col("document")).alias("document"))
-    run = new_run_dir(spark, "order_sync_cycle")
+    run = job_dir(spark, "order_sync_cycle")
     batch = batch_id if batch_id is not None else int(day.strftime("%Y%m%d"))
-    out = write_and_reload(spark, result, f"{run}/result")
+    out = materialize(result)
     changed = out.where(F.col("action") != "noop")
-    if not changed.isEmpty():
+    nothing_to_send = changed.isEmpty()
+    # A day without any order line may still have had its whole demand rejected.
+    if not nothing_to_send or out.isEmpty():
         write_audit(rejects, f"{run}/audit/rejects", batch)
         write_audit(desired.unmatched, f"{run}/audit/unmatched", batch)
+    if not nothing_to_send:
         write_outbox(changed, f"{run}/outbox", batch)
     return out

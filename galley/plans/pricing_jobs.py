@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,29 +16,44 @@ from galley.sinks import materialize, write_and_reload, write_audit
 from galley.sources.tables import booking_tables, read_table
 
 
-@dataclass(frozen=True)
+@dataclass
 class DesiredOrders:
-    """Lazy DataFrames of the pricing stage over all days."""
+    """The pricing stage over the chosen days; each table is planned when it is first asked for."""
 
+    spark: SparkSession
+    tables_dir: str
+    config: CateringConfig
     demand: DataFrame
     rejects: DataFrame
-    rollup: DataFrame
-    catalogue: DataFrame
-    keys: DataFrame
-    lines: DataFrame
-    unmatched: DataFrame
+
+    @cached_property
+    def rollup(self) -> DataFrame:
+        return P.flight_product_rollup(self.demand, self.config)
+
+    @cached_property
+    def catalogue(self) -> DataFrame:
+        return P.product_catalogue(read_table(self.spark, self.tables_dir, "product_pages"))
+
+    @cached_property
+    def keys(self) -> DataFrame:
+        return P.order_keys(self.demand, self.config)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The priced lines, stored once, since most jobs read them several times."""
+        prices = read_table(self.spark, self.tables_dir, "prices")
+        return materialize(P.priced_order_lines(self.rollup, self.catalogue, prices, self.keys, self.config))
+
+    @cached_property
+    def unmatched(self) -> DataFrame:
+        return P.match_products(self.rollup, self.catalogue)[1]
 
 
 def desired_orders(spark: SparkSession, tables_dir: str, config: CateringConfig = DEFAULT_CONFIG,
                    demand: DataFrame | None = None, rejects: DataFrame | None = None) -> DesiredOrders:
     if demand is None:
         demand, rejects = D.split_checked(materialize(D.checked_demand(booking_tables(spark, tables_dir), config)))
-    rollup = P.flight_product_rollup(demand, config)
-    catalogue = P.product_catalogue(read_table(spark, tables_dir, "product_pages"))
-    keys = P.order_keys(demand, config)
-    lines = P.priced_order_lines(rollup, catalogue, read_table(spark, tables_dir, "prices"), keys, config)
-    _, unmatched = P.match_products(rollup, catalogue)
-    return DesiredOrders(demand, rejects, rollup, catalogue, keys, lines, unmatched)
+    return DesiredOrders(spark, tables_dir, config, demand, rejects)
 
 
 def product_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ SOURCE_DDL: dict[str, str] = {
     "order_pages": "page_no BIGINT, request_ref STRING, fetched_at TIMESTAMP_NTZ, body STRING",
     "responses": "response_id BIGINT, order_ref STRING, method STRING, status INT, body STRING, "
                  "received_at TIMESTAMP_NTZ",
+    "readback_pages": "page_no BIGINT, request_ref STRING, fetched_at TIMESTAMP_NTZ, body STRING",
 }
 
 BOOKING_TABLES = ("flight", "flight_nr", "meal_booking", "booking_line", "departure",

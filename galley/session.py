@@ -48,6 +48,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def job_dir(spark: SparkSession, job: str) -> str:
+    """The lasting folder of ``job`` below the shared folder: a rerun finds, and replaces, what it wrote before."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{root.rstrip('/')}/galley/{job}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/galley/{job}/{uuid.uuid4().hex}"
