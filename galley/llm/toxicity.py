@@ -42,22 +42,26 @@ def learn_lexicon(labelled: DataFrame, text_col: str, label_col: str, entries: i
                   least_documents: int = 3) -> dict[str, float]:
     """Words and beginnings typical of toxic documents, with their log-odds, at most ``entries``.
 
-    Features are counted per document by Spark; only those with the strongest evidence
-    (log-likelihood ratio) leave the cluster.
+    Spark counts the documents of each word first, and adds those counts up for the words'
+    beginnings.  Only the features with the strongest evidence (log-likelihood ratio) leave
+    the cluster.
     """
     def start():
-        return lambda texts: [pa.array([sorted({f for w in set(_WORDS.findall(t.lower())) for f in word_features(w)})
-                                        for t in texts], pa.list_(pa.string()))]
+        return lambda texts: [pa.array([list(set(_WORDS.findall(t.lower()))) for t in texts], pa.list_(pa.string()))]
 
-    features = with_text_columns(labelled, [label_col], "features array<string>", text_col, start)
+    texts = with_text_columns(labelled, [label_col], "words array<string>", text_col, start)
     toxic = F.col(label_col) == 1
+    words = (texts.select(toxic.alias("toxic"), F.explode("words").alias("word"))
+             .groupBy("word").agg(F.count_if("toxic").alias("p"), F.count_if(~F.col("toxic")).alias("n")))
+    lengths = F.filter(F.array(*map(F.lit, _PREFIXES)), lambda n: n <= F.length("word"))
+    beginnings = F.transform(lengths, lambda n: F.concat(F.substring(F.col("word"), F.lit(1), n), F.lit("*")))
     total = labelled.agg(F.count_if(toxic).alias("p"), F.count_if(~toxic).alias("n")).first()
     if not total.p or not total.n:
         return {}
     share, clean_share = (F.col("p") + 0.5) / (total.p + 1.0), (F.col("n") + 0.5) / (total.n + 1.0)
     overall = (F.col("p") + F.col("n") + 1.0) / (total.p + total.n + 2.0)
-    found = (features.select(toxic.alias("toxic"), F.explode("features").alias("feature"))
-             .groupBy("feature").agg(F.count_if("toxic").alias("p"), F.count_if(~F.col("toxic")).alias("n"))
+    found = (words.select("p", "n", F.explode(F.concat(F.array("word"), beginnings)).alias("feature"))
+             .groupBy("feature").agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
              .where((F.col("p") >= least_documents) & (share > 3 * clean_share))
              .select("feature", F.log(share / clean_share).alias("weight"),
                      (F.col("p") * F.log(share / overall) + F.col("n") * F.log(clean_share / overall)).alias("gain"))
