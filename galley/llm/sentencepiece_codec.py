@@ -23,7 +23,7 @@ _SPACE = "▁"
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 _OUTSIDE = -1
 # Prefixes, segments and pairs remembered per Python worker; each store starts anew when full.
-_REMEMBERED, _LONGEST_REMEMBERED = 600_000, 64
+_REMEMBERED, _LONGEST_REMEMBERED = 300_000, 64
 
 codecs.register_error("replace_each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
