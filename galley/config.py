@@ -45,8 +45,6 @@ class CateringConfig:
     calendar_category_id: int = 21
     create_guests: int = 5
     patch_guests: int = 1
-    # Largest row count of a dimension that may be broadcast to every task.
-    broadcast_row_limit: int = 200_000
 
     @property
     def category_order_desc(self) -> tuple[str, ...]:

@@ -1,4 +1,4 @@
-"""Small building blocks: top-1 per group, numbering within groups, size-checked broadcasts."""
+"""Small building blocks: top-1 per group and numbering within groups."""
 
 from __future__ import annotations
 
@@ -29,17 +29,6 @@ def desc_nulls_last(col: Column) -> list[Column]:
     return [col.isNull(), -col.cast("long")]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is left to the
-    planner, which picks a shuffled join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def number_within(df: DataFrame, group: str, order: Sequence[Column], name: str) -> DataFrame:
     """Add ``name``: 1, 2, ... (bigint) within each ``group`` by ``order``, without one task per group.
 

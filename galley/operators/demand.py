@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from galley.config import CateringConfig, DEFAULT_CONFIG
 from galley.functions.columns import category, is_blank
-from galley.operators.common import broadcast_if_small, desc_nulls_last, first_per_group
+from galley.operators.common import desc_nulls_last, first_per_group
 from galley.sources.tables import BookingTables
 
 ENRICHED_COLUMNS = ["service_date", "flight_id", "flight_no", "departure_date", "meal_booking_id",
@@ -75,10 +75,8 @@ def enriched_lines(tables: BookingTables, config: CateringConfig = DEFAULT_CONFI
     # on meal_booking_id, against one row per flight.
     booking_flight = latest.join(flights, "flight_id")
     lines = tables.booking_line.select("meal_booking_id", "meal_type_id", "order_type", "quantity")
-    meal_type = broadcast_if_small(
-        tables.meal_type.select("meal_type_id", F.col("name").alias("meal_name"),
-                                F.col("meal_delivery_code").alias("delivery_code")),
-        config.broadcast_row_limit)
+    meal_type = tables.meal_type.select("meal_type_id", F.col("name").alias("meal_name"),
+                                        F.col("meal_delivery_code").alias("delivery_code"))
     extras = tables.extra_order.select("flight_id", "meal_type_id", "number_of_extra")
     joined = (lines.join(booking_flight, "meal_booking_id")
               .join(meal_type, "meal_type_id")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from galley.config import CateringConfig, DEFAULT_CONFIG
 from galley.functions.columns import calendar_text, category_rank_desc, line_text, order_ref
-from galley.operators.common import broadcast_if_small, number_within
+from galley.operators.common import number_within
 from galley.schemas import MONEY
 from galley.sources.pages import product_entries
 
@@ -81,8 +81,7 @@ def priced_order_lines(rollup: DataFrame, catalogue: DataFrame, prices: DataFram
     """
     matched, _ = match_products(rollup, catalogue)
     matched = matched.where(F.col("quantity") > 0)
-    price_list = broadcast_if_small(prices.select("product_id", "unit_sales_price"),
-                                    config.broadcast_row_limit)
+    price_list = prices.select("product_id", "unit_sales_price")
     order = [F.col("first_departure_date"), F.col("flight_no"),
              category_rank_desc(F.col("first_category"), config), F.col("first_meal_name"),
              F.col("delivery_code")]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from galley.config import CateringConfig, DEFAULT_CONFIG
 from galley.functions.columns import category_rank_desc
 from galley.plans.demand_jobs import all_days_demand, day_totals
 from galley.plans.order_jobs import order_cycle
-from galley.session import new_run_dir
+from galley.session import job_dir
 from galley.sinks import write_audit
 
 
@@ -123,7 +125,10 @@ def departure_date_shift(spark: SparkSession, tables_dir: str,
 
 
 def skipped_rows_audit(spark: SparkSession, tables_dir: str, config: CateringConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Accepted and skipped rows per service day, stage and reason, written to the audit."""
+    """Accepted and skipped rows per service day, stage and reason.
+
+    Each run adds its rows to the lasting audit table under its own run id.
+    """
     cycle = order_cycle(spark, tables_dir, config)
     desired = cycle.desired
     demand = (desired.demand.select("service_date", F.lit("accepted").alias("reason"))
@@ -142,6 +147,6 @@ def skipped_rows_audit(spark: SparkSession, tables_dir: str, config: CateringCon
              .unionByName(pricing.withColumn("stage", F.lit("pricing")))
              .unionByName(flags.withColumn("stage", F.lit("reconcile")))
              .groupBy("service_date", "stage", "reason").agg(F.count(F.lit(1)).alias("rows")))
-    run = new_run_dir(spark, "skipped_rows_audit")
-    path = write_audit(audit, f"{run}/audit", 0)
+    run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = write_audit(audit, job_dir(spark, "skipped_rows_audit"), run_id)
     return spark.read.parquet(path).select("service_date", "stage", "reason", "rows")
