@@ -69,19 +69,35 @@ def assigned_secrets(text: str) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def _covered(start: int, end: int, spans: list[tuple[int, int]]) -> bool:
+    """Whether the ``spans``, in order of their starts, leave nothing of ``start`` to ``end``."""
+    for a, b in spans:
+        if a > start:
+            break
+        start = max(start, b)
+    return start >= end
+
+
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
     """All findings as (kind, start, end), ordered by start and then kind.
 
-    A literal that overlaps a pattern's finding is left to that finding.
+    The patterns stop at the first character outside their alphabet, so a quoted value that an
+    assignment begins is found as a literal too.  Literals that the patterns' findings cover
+    entirely are left out.
     """
-    spans = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m.group(1)) >= 6]
+    assigned = [m for m in _ASSIGN.finditer(text) if len(m.group(1)) >= 6]
+    spans = [("assign", *m.span()) for m in assigned]
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 20]
     if _LONG_HEX.search(text):
         spans += [("hex", *m.span()) for m in _HEX.finditer(text) if m.end() - m.start() >= 24]
-    fixed = [(start, end) for _, start, end in spans]
-    spans += [("literal", start, end) for start, end in assigned_secrets(text)
-              if not any(start < b and a < end for a, b in fixed)]
+    fixed = sorted((start, end) for _, start, end in spans)
+    literals = set(assigned_secrets(text))
+    for match in assigned:
+        quote = match.start(1) - 1
+        if text[quote] in "\"'" and (value := _TERMS.match(text, quote)):
+            literals.add((quote + 1, value.end() - 1))
+    spans += [("literal", start, end) for start, end in literals if not _covered(start, end, fixed)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
