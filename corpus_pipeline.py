@@ -53,7 +53,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the texts into pieces and place them in sequences of 2048 tokens."""
+    """Cut the texts' token ids into pieces and place them in sequences of 2048 tokens."""
     return pack_documents(docs)
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from galley.llm import (licenses, packing, quality, repeated_passages, secrets, sentencepiece_codec, sharding, simhash,
                         toxicity, vector_search)
-from galley.sinks import materialize
+from galley.session import new_run_dir
+from galley.sinks import materialize, write_and_reload
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,17 +22,28 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return packing.tokenize_pieces(docs, tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir))
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 2048 tokens."""
-    pieces = packing.tokenize_pieces(docs, tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir))
-    # The ids stay behind: only their checksum travels on with the piece.
-    placed = materialize(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
-    return packing.pack_pieces(placed, [F.col("doc_id"), F.col("start")])
+    """The token ids of each piece of each document, and its place in training sequences of 2048 tokens.
 
+    A sequence is the ids of its pieces, one after the other by offset.
+    """
+    spark = docs.sparkSession
+    numbered = _pieces(docs, tokenizer_dir).withColumn("piece", F.monotonically_increasing_id())
+    stored = write_and_reload(spark, numbered, f"{new_run_dir(spark, 'packing')}/pieces")
+    # Planning sorts the pieces more than once, so the ids, nearly all of the bytes, join them only afterwards.
+    placed = packing.pack_pieces(stored.drop("ids"), [F.col("doc_id"), F.col("start")])
+    return placed.join(stored.select("piece", "ids"), "piece").drop("piece")
 
-def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The packing of all documents."""
-    return pack_documents(documents(spark, tables_dir))
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of all documents lies in training sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = _pieces(documents(spark, tables_dir), tokenizer_dir)
+    placed = materialize(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
+    return packing.pack_pieces(placed, [F.col("doc_id"), F.col("start")])
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
