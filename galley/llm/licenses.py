@@ -7,10 +7,11 @@ where more words are unique.  The share of the template's words that align is it
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,18 +21,21 @@ from galley.llm.text_batches import with_text_columns
 
 # The wording by which each license is usually granted.
 TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "MIT-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                "associated documentation files (the \"Software\"), to deal in the Software without restriction",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "Licensed under CC BY 4.0",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-           "that the following conditions are met",
-    "all-rights-reserved": "All rights reserved",
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
+    "MIT": ["Released under the MIT License"],
+    "MIT-text": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+                "associated documentation files (the \"Software\"), to deal in the Software without restriction"],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0"],
+    "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+           "that the following conditions are met"],
+    "all-rights-reserved": ["All rights reserved"],
 }
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
+_VERSION = re.compile(r"v?\d+(?:\.\d+)*")
+# In templates of up to so many words, version numbers must align: they tell licenses apart.
+_NOTICE_WORDS = 100
 
 
 def align(text: Sequence[str], template: Sequence[str]) -> list[tuple[int, int]]:
@@ -71,31 +75,78 @@ def align(text: Sequence[str], template: Sequence[str]) -> list[tuple[int, int]]
     return sorted(pairs)
 
 
-def find_licenses(text: str, templates: dict[str, str], least_coverage: float) -> list[dict]:
-    """Licenses whose template is covered by a passage of ``text`` no more than twice its length."""
-    words = [(m.start(), m.end(), m.group()) for m in _WORD.finditer(text.lower())]
-    plain, present, found = [w for _, _, w in words], {w for _, _, w in words}, []
-    for name, template in templates.items():
-        wanted = _WORD.findall(template.lower())
-        if sum(w in present for w in wanted) < least_coverage * len(wanted):
-            continue
-        # The rarest word of the template tells where to look; each place is aligned on its own.
-        counts = Counter(w for w in plain if w in wanted)
-        rare = min((w for w in wanted if w in present), key=counts.__getitem__)
-        best = None
-        for place in (i for i, w in enumerate(plain) if w == rare):
-            first = max(0, place - 2 * len(wanted))
-            pairs = align(plain[first:place + 2 * len(wanted)], wanted)
-            if pairs and pairs[-1][0] - pairs[0][0] < 2 * len(wanted) and (not best or len(pairs) > best[0]):
-                best = len(pairs), words[first + pairs[0][0]][0], words[first + pairs[-1][0]][1]
-        if best and best[0] >= least_coverage * len(wanted):
-            found.append({"license": name, "coverage": best[0] / len(wanted), "start": best[1], "end": best[2]})
-    return found
+class _Template:
+    """The words of one wording, and how many of them a passage may lack."""
+
+    def __init__(self, license_name: str, wording: str, least_coverage: float):
+        self.license, self.words = license_name, _WORD.findall(wording.lower())
+        self.counts = Counter(self.words)
+        self.distinct = frozenset(self.counts)
+        self.may_lack = len(self.words) - math.ceil(least_coverage * len(self.words) - 1e-9)
+        self.versions = {i for i, w in enumerate(self.words) if _VERSION.fullmatch(w)} \
+            if len(self.words) <= _NOTICE_WORDS else set()
+
+    def passages(self, plain: list[str], places: dict[str, list[int]]) -> Iterator[tuple[int, int, int]]:
+        """Passages with enough coverage as (aligned words, first word, last word); they may overlap."""
+        size = len(self.words)
+        # A passage lacks at most may_lack words, so it has one of any may_lack + 1: look around the rarest.
+        anchors = sorted(range(size), key=lambda j: len(places.get(self.words[j], ())))[:self.may_lack + 1]
+        step = max(1, self.may_lack // 2)
+        for begin in sorted({(i - j) // step * step for j in anchors for i in places.get(self.words[j], ())}):
+            around = plain[max(0, begin - size):max(0, begin + 2 * size)]
+            if sum(self.counts[w] for w in self.distinct.difference(around)) > self.may_lack:
+                continue
+            # Narrow windows keep out the words of a neighbouring notice, wide ones allow for added words.
+            for slack in (0, self.may_lack + step, size):
+                first = max(0, begin - slack)
+                pairs = align(plain[first:max(0, begin + size + slack)], self.words)
+                if len(pairs) >= size - self.may_lack and pairs[-1][0] - pairs[0][0] < 2 * size \
+                        and self.versions <= {j for _, j in pairs}:
+                    yield len(pairs), first + pairs[0][0], first + pairs[-1][0]
+                    break
+
+
+class LicenseFinder:
+    """Finds passages that cover a template and are no more than twice its length."""
+
+    def __init__(self, templates: Mapping[str, Sequence[str]], least_coverage: float):
+        self._templates = [_Template(name, wording, least_coverage)
+                           for name, wordings in templates.items() for wording in wordings]
+        self._vocabulary = frozenset().union(*(t.distinct for t in self._templates))
+
+    def find(self, text: str) -> list[dict]:
+        """Every notice in ``text`` by its start; of passages that overlap, the one with most aligned words."""
+        words = [(m.start(), m.end(), m.group()) for m in _WORD.finditer(text.lower())]
+        plain = [w for _, _, w in words]
+        present = self._vocabulary.intersection(plain)
+        likely = [t for t in self._templates if len(t.distinct - present) <= t.may_lack]
+        if not likely:
+            return []
+        places: dict[str, list[int]] = {}
+        for i, word in enumerate(plain):
+            if word in present:
+                places.setdefault(word, []).append(i)
+        passages = [(-aligned, -aligned / len(t.words), last - first, first, last, t.license)
+                    for t in likely for aligned, first, last in t.passages(plain, places)]
+        taken: list[tuple[int, int]] = []
+        found = []
+        for _, coverage, _, first, last, name in sorted(passages):
+            at = bisect_left(taken, (first, last))
+            if (at and taken[at - 1][1] >= first) or (at < len(taken) and taken[at][0] <= last):
+                continue
+            taken.insert(at, (first, last))
+            found.append({"license": name, "coverage": -coverage, "start": words[first][0], "end": words[last][1]})
+        return sorted(found, key=lambda f: f["start"])
+
+
+def find_licenses(text: str, templates: Mapping[str, Sequence[str]], least_coverage: float) -> list[dict]:
+    """Every license notice in one text."""
+    return LicenseFinder(templates, least_coverage).find(text)
 
 
 def scan_licenses(docs: DataFrame, columns: Sequence[str], text_col: str = "text",
-                  templates: dict[str, str] | None = None, least_coverage: float = 0.85) -> DataFrame:
-    """One row per document and license found: ``columns`` with license, coverage, start and end in code points.
+                  templates: Mapping[str, Sequence[str]] | None = None, least_coverage: float = 0.85) -> DataFrame:
+    """One row per license notice: ``columns`` with license, coverage, start and end in code points.
 
     A null or empty text holds no license.  Null ids and repeated rows are scanned like any
     other, an empty table gives no rows, and columns named like the added ones are replaced.
@@ -105,7 +156,8 @@ def scan_licenses(docs: DataFrame, columns: Sequence[str], text_col: str = "text
     chosen = TEMPLATES if templates is None else templates
 
     def start():
-        return lambda texts: [pa.array([find_licenses(t, chosen, least_coverage) for t in texts], kind)]
+        finder = LicenseFinder(chosen, least_coverage)
+        return lambda texts: [pa.array([finder.find(t) for t in texts], kind)]
 
     ddl = "found array<struct<license:string,coverage:double,start:bigint,end:bigint>>"
     scanned = with_text_columns(docs, columns, ddl, text_col, start)
