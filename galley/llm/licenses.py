@@ -12,6 +12,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
+from importlib import resources
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,19 +20,64 @@ from pyspark.sql import functions as F
 
 from galley.llm.text_batches import with_text_columns
 
-# The wording by which each license is usually granted.
-TEMPLATES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0"],
-    "MIT": ["Released under the MIT License"],
-    "MIT-text": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-                "associated documentation files (the \"Software\"), to deal in the Software without restriction"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0"],
+
+
+def _gnu(name: str, version: str) -> list[str]:
+    """The usual notices of a license of the GNU family."""
+    later = (f"it under the terms of the GNU {name} as published by the Free Software Foundation, either version "
+             f"{version} of the License, or (at your option) any later version")
+    return [f"licensed under the GNU {name}, version {version}", f"licensed under the GNU {name} v{version}",
+            f"under the terms of the GNU {name} version {version}", f"GNU {name} version {version}",
+            f"This program is free software: you can redistribute it and/or modify {later}",
+            f"This library is free software; you can redistribute it and/or modify {later}",
+            f"it under the terms of the GNU {name} version {version} as published by the Free Software Foundation"]
+
+
+# The wordings by which each license is usually granted.
+NOTICES = {
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "under the terms of the Apache License 2.0",
+                   "Licensed under Apache 2.0", "Licensed under Apache-2.0", "Apache License Version 2.0",
+                   "SPDX-License-Identifier: Apache-2.0"],
+    "MIT": ["Released under the MIT License", "Licensed under the MIT License", "Distributed under the MIT License",
+            "under the terms of the MIT License", "Licensed under MIT", "The MIT License", "MIT licensed",
+            "SPDX-License-Identifier: MIT",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files (the \"Software\"), to deal in the Software without restriction"],
+    "GPL-2.0": [*_gnu("General Public License", "2"), "Licensed under GPLv2", "SPDX-License-Identifier: GPL-2.0",
+                "SPDX-License-Identifier: GPL-2.0-only", "SPDX-License-Identifier: GPL-2.0-or-later"],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3",
+                *_gnu("General Public License", "3"), "Licensed under GPLv3", "SPDX-License-Identifier: GPL-3.0",
+                "SPDX-License-Identifier: GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-or-later"],
+    "LGPL-2.1": [*_gnu("Lesser General Public License", "2.1"), "Licensed under LGPLv2.1"],
+    "LGPL-3.0": [*_gnu("Lesser General Public License", "3"), "Licensed under LGPLv3"],
+    "AGPL-3.0": [*_gnu("Affero General Public License", "3"), "Licensed under AGPLv3"],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+                "Licensed under the Mozilla Public License, version 2.0", "Mozilla Public License 2.0",
+                "SPDX-License-Identifier: MPL-2.0"],
+    "ISC": ["Licensed under the ISC License", "Released under the ISC License", "The ISC License",
+            "SPDX-License-Identifier: ISC"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-           "that the following conditions are met"],
+            "that the following conditions are met", "Licensed under the BSD License", "under a BSD-style license",
+            "BSD 3-Clause License", "BSD 2-Clause License", "SPDX-License-Identifier: BSD-3-Clause",
+            "SPDX-License-Identifier: BSD-2-Clause"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0",
+                     "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0",
+                     "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "all-rights-reserved": ["All rights reserved"],
 }
+
+
+def _templates() -> dict[str, list[str]]:
+    """The notices, and the full texts that lie beside this module."""
+    found = {name: list(wordings) for name, wordings in NOTICES.items()}
+    for file in resources.files("galley.llm").joinpath("license_texts").iterdir():
+        found.setdefault(file.name.removesuffix(".txt"), []).append(file.read_text(encoding="utf-8"))
+    return found
+
+
+TEMPLATES = _templates()
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 _VERSION = re.compile(r"v?\d+(?:\.\d+)*")
 # In templates of up to so many words, version numbers must align: they tell licenses apart.
