@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galley.llm.text_batches import with_text_columns
+from galley.sinks import materialize
 
 PATTERNS = ("plain", "aimed", "negated", "reported", "threat")
 # Function words of the grammar in English, German, French and Spanish.
@@ -38,13 +39,12 @@ def word_features(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in _PREFIXES if n <= len(word))]
 
 
-def learn_lexicon(labelled: DataFrame, text_col: str, label_col: str, entries: int = 4000,
-                  least_documents: int = 3) -> dict[str, float]:
-    """Words and beginnings typical of toxic documents, with their log-odds, at most ``entries``.
+def learn_lexicon(labelled: DataFrame, text_col: str, label_col: str, least_documents: int = 3) -> dict[str, float]:
+    """Words and beginnings typical of toxic documents, with their log-odds.
 
     Spark counts the documents of each word first, and adds those counts up for the words'
-    beginnings.  Only the features with the strongest evidence (log-likelihood ratio) leave
-    the cluster.
+    beginnings.  Every feature with enough evidence (log-likelihood ratio) is kept, except where a
+    shorter beginning of it weighs as much: a word has the weight of its heaviest feature.
     """
     def start():
         return lambda texts: [pa.array([list(set(_WORDS.findall(t.lower()))) for t in texts], pa.list_(pa.string()))]
@@ -63,11 +63,17 @@ def learn_lexicon(labelled: DataFrame, text_col: str, label_col: str, entries: i
     found = (words.select("p", "n", F.explode(F.concat(F.array("word"), beginnings)).alias("feature"))
              .groupBy("feature").agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
              .where((F.col("p") >= least_documents) & (share > 3 * clean_share))
-             .select("feature", F.log(share / clean_share).alias("weight"),
-                     (F.col("p") * F.log(share / overall) + F.col("n") * F.log(clean_share / overall)).alias("gain"))
-             .where(F.col("gain") > 3)
-             .orderBy(F.desc("gain"), "feature").limit(entries))
-    return {r.feature: r.weight for r in found.collect()}
+             .where(F.col("p") * F.log(share / overall) + F.col("n") * F.log(clean_share / overall) > 3)
+             .select("feature", F.log(share / clean_share).alias("weight")))
+    found = materialize(found)
+    # A word is compared with all its beginnings, a beginning (which ends in a star) with shorter ones.
+    shorter = F.filter(F.array(*map(F.lit, _PREFIXES)), lambda n: n <= F.length("feature")
+                       - F.when(F.endswith("feature", F.lit("*")), 2).otherwise(0))
+    others = found.select("feature", "weight", F.explode(F.transform(
+        shorter, lambda n: F.concat(F.substring(F.col("feature"), F.lit(1), n), F.lit("*")))).alias("other"))
+    idle = (others.join(found.select(F.col("feature").alias("other"), F.col("weight").alias("least")), "other")
+            .where(F.col("least") >= F.col("weight")).select("feature"))
+    return {r.feature: r.weight for r in found.join(idle, "feature", "left_anti").collect()}
 
 
 class ClauseGrammar:
