@@ -3,8 +3,8 @@
 Three finite-state steps are composed.  The first maps words to classes: insults with
 their weights, threats, targets (you, they), negations and verbs of reported speech.  The
 insult lexicon of words and word beginnings is learned from labelled documents.  The
-second matches each clause with an insult or threat to one pattern: plain, aimed at a
-target, negated or reported.  The third adds up each pattern's weights over the document,
+second reads each clause with an insult or threat in word order and matches every one to a
+pattern: plain, aimed at a target, negated or reported.  The third adds up each pattern's weights over the document,
 and a logistic model fitted to the labels turns the sums into a probability.
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +30,40 @@ NEGATIONS = frozenset("not no never isn't aren't nicht kein keine nie pas jamais
 REPORTS = frozenset("said says called calls wrote claimed sagte sagt nannte dit disait appelé dijo dice llamó".split())
 THREATS = frozenset("kill hurt destroy beat murder töten schlagen umbringen tuer frapper matar golpear".split())
 _WORDS = re.compile(r"[\w']+|[.!?;\n]+")
+_WORDS_AND_COMMAS = re.compile(r"[\w']+|[.!?;\n]+|,")
 _PREFIXES = range(3, 9)
 _REMEMBERED_WORDS = 500_000
 
 
+# Word classes, and what each machine does on them; a class that a state does not name goes to the state's OTHER.
+OTHER, TARGET, NEGATION, REPORT, COMMA = range(5)
+CLASSES = {**dict.fromkeys(TARGETS, TARGET), **dict.fromkeys(NEGATIONS, NEGATION), **dict.fromkeys(REPORTS, REPORT),
+           ",": COMMA}
+# 1: a target was named.
+_AIM = [{OTHER: 0, TARGET: 1}, {OTHER: 1}]
+# 1: negated, up to the next comma; 2: the negation was the last word.
+_NEGATE = [{OTHER: 0, NEGATION: 2}, {OTHER: 1, NEGATION: 2, COMMA: 0}, {OTHER: 1, NEGATION: 2, COMMA: 0}]
+# 2: the verb was the last word, and a comma may open the speech; 1: within the speech, which a comma ends.
+_SPEAK = [{OTHER: 0, REPORT: 2}, {OTHER: 1, REPORT: 2, COMMA: 0}, {OTHER: 1, REPORT: 2, COMMA: 2}]
+
+
+def compose(*machines: list[dict[int, int]]) -> tuple[list[tuple[int, ...]], list[list[int]]]:
+    """One machine that runs all ``machines`` at once: what states each of its states stands for, and its moves."""
+    states, moves = [(0,) * len(machines)], []
+    for state in states:
+        row = []
+        for kind in range(5):
+            after = tuple(m[at].get(kind, m[at][OTHER]) for m, at in zip(machines, state))
+            if after not in states:
+                states.append(after)
+            row.append(states.index(after))
+        moves.append(row)
+    return states, moves
+
+
+_STATES, _MOVES = compose(_AIM, _NEGATE, _SPEAK)
+
+
 def word_features(word: str) -> list[str]:
     """A word and its beginnings (marked by a star) of 3 to 8 letters."""
     return [word, *(word[:n] + "*" for n in _PREFIXES if n <= len(word))]
@@ -91,34 +121,42 @@ class ClauseGrammar:
 
     def sums(self, text: str) -> list[float]:
         """Per pattern the sum of its matches' weights, then the strongest match and the sum per word."""
-        words = _WORDS.findall(text.lower())
+        words = _WORDS_AND_COMMAS.findall(text.lower())
         known, insult = self._weights.get, self._insult
         weights = [insult(w) if (x := known(w)) is None else x for w in words]
-        totals, strongest = dict.fromkeys(PATTERNS, 0.0), 0.0
+        totals, strongest, done = dict.fromkeys(PATTERNS, 0.0), 0.0, 0
         for place, weight in enumerate(weights):
-            threat = words[place] in THREATS
-            if not weight and not threat:
-                continue
-            clause = self._clause(words, place)
-            aimed = not TARGETS.isdisjoint(clause)
-            if threat and not aimed and not weight:
+            if place < done or not weight and words[place] not in THREATS:
                 continue
-            pattern = ("reported" if not REPORTS.isdisjoint(clause) else "negated" if not NEGATIONS.isdisjoint(clause)
-                       else "threat" if threat else "aimed" if aimed else "plain")
-            totals[pattern] += weight or 1.0
-            strongest = max(strongest, weight)
+            first = last = place
+            while first > done and words[first - 1][0] not in ".!?;\n":
+                first -= 1
+            while last < len(words) and words[last][0] not in ".!?;\n":
+                last += 1
+            done = last + 1
+            for pattern, found in self._matches(words[first:done], weights[first:done]):
+                totals[pattern] += found or 1.0
+                strongest = max(strongest, found)
         total = sum(totals.values())
-        return [*(math.log1p(v) for v in totals.values()), strongest, math.log1p(100 * total / max(len(words), 1))]
+        size = len(words) - words.count(",")
+        return [*(math.log1p(v) for v in totals.values()), strongest, math.log1p(100 * total / max(size, 1))]
 
     @staticmethod
-    def _clause(words: list[str], place: int, reach: int = 8) -> set[str]:
-        """The words around ``place`` up to the clause's ends, at most ``reach`` to each side."""
-        first = last = place
-        while first and place - first < reach and words[first - 1][0] not in ".!?;\n":
-            first -= 1
-        while last + 1 < len(words) and last - place < reach and words[last + 1][0] not in ".!?;\n":
-            last += 1
-        return set(words[first:last + 1])
+    def _matches(words: list[str], weights: list[float]) -> Iterator[tuple[str, float]]:
+        """The pattern and weight of each insult and threat of a clause, with the mark that ends it."""
+        state, found = 0, []
+        for word, weight in zip(words, weights):
+            if word[0] not in ".!?;\n":
+                state = _MOVES[state][CLASSES.get(word, OTHER)]
+            if weight or word in THREATS:
+                found.append((weight, word in THREATS, state))
+        # A target counts wherever it stands; a negation or a verb of speech that ends the clause covers all of it.
+        aimed, negated_after, reported_after = _STATES[state]
+        for weight, threat, at in found:
+            _, negated, reported = _STATES[at]
+            if weight or aimed:
+                yield ("reported" if reported or reported_after == 2 else "negated" if negated or negated_after == 2
+                       else "threat" if threat else "aimed" if aimed else "plain"), weight
 
 
 def fit_logistic(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0, steps: int = 30) -> np.ndarray:
