@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galley.llm import (licenses, packing, quality, repeated_passages, secrets, sentencepiece_codec, sharding, simhash,
-                        toxicity, vector_search)
+from galley.llm import (licenses, packing, periodic_runs, quality, quality_classifier, repeated_passages, secrets,
+                        sentencepiece_codec, sharding, simhash, toxicity, vector_search)
 from galley.session import new_run_dir
 from galley.sinks import materialize, write_and_reload
 
@@ -88,7 +88,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = documents(spark, tables_dir)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet").select("doc_id", "toxic")
-    scorer = toxicity.train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    scorer = toxicity.train(docs, labels.where(~held_out))
     scored = toxicity.score_documents(docs, scorer, ["doc_id"])
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
@@ -115,3 +115,30 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every license notice in every document, with its place and how much of the usual wording it has."""
     return licenses.scan_licenses(documents(spark, tables_dir), ["doc_id"])
+
+
+def periodic_run_summary(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, and digests of all its runs and of its text with them collapsed.
+
+    Of equally long runs the first counts, then the one with the shortest period.
+    """
+    found = periodic_runs.find_periodic_runs(docs, ["doc_id"])
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    start, length, period = -F.col("longest.start"), F.col("longest.length"), -F.col("longest.period")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), start.alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).cast("bigint").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's chance of being good text, learned from labelled good documents that are not held out."""
+    docs = documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet").select("doc_id", "quality")
+    model = quality_classifier.train(docs, labels.where(~held_out))
+    scored = quality_classifier.score_documents(docs, model, ["doc_id"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from galley.llm.labelled_samples import sample_labels
 from galley.llm.text_batches import with_text_columns
 from galley.sinks import materialize
 
@@ -173,42 +174,29 @@ def fit_logistic(rows: np.ndarray, labels: np.ndarray, ridge: float = 1.0, steps
     return weights
 
 
-def sample_labels(labelled: DataFrame, label_col: str, rows: int) -> tuple[DataFrame, float]:
-    """About ``rows`` rows, half of each label or all it has, chosen by a hash of the row.
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+          per_label: int = 10_000) -> Callable[[], Callable[[str], float]]:
+    """Learn from the texts that ``labels`` marks; returns what makes a scorer (text to probability) in a task.
 
-    Also returns by how much the sample raises the log-odds of label 1.
+    About ``per_label`` documents of each label are used, chosen by a hash of their id, so what is learned,
+    collected and sent to tasks does not grow with the tables.  The chance is corrected for the shares taken.
+    Rows without a label are ignored.  Without texts of both labels every score is 0.
     """
-    toxic = F.col(label_col) == 1
-    total = labelled.agg(F.count_if(toxic).alias("p"), F.count_if(~toxic).alias("n")).first()
-    wanted_p = min(total.p, max(rows // 2, rows - total.n))
-    share_p, share_n = wanted_p / max(total.p, 1), min(1.0, (rows - wanted_p) / max(total.n, 1))
-    place = F.pmod(F.xxhash64(*labelled.columns), F.lit(1 << 30)) / float(1 << 30)
-    chosen = labelled.where(place < F.when(toxic, F.lit(share_p)).otherwise(F.lit(share_n)))
-    return chosen, math.log(share_p / share_n) if share_p and share_n else 0.0
-
-
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
-          fit_rows: int = 20_000) -> Callable[[], Callable[[str], float]]:
-    """Learn from labelled texts; returns what makes a scorer (text to probability) in a task.
-
-    The lexicon is learned from all rows, the few weights of the last step from a sample
-    of about ``fit_rows``.  Rows without a label are ignored.  Without rows of both labels
-    every score is 0.
-    """
-    labelled = labelled.where(F.col(label_col).isNotNull())
+    chosen, shares = sample_labels(labels, id_col, label_col, per_label)
+    # The ids are few enough to be sent to every task, so no text is shuffled to find its label.
+    labelled = materialize(docs.select(id_col, text_col).join(F.broadcast(chosen), id_col).select(text_col, label_col))
     lexicon = learn_lexicon(labelled, text_col, label_col)
 
     def start():
         grammar = ClauseGrammar(lexicon)
         return lambda texts: [pa.array([grammar.sums(t) for t in texts], pa.list_(pa.float64()))]
 
-    sample, raised = sample_labels(labelled, label_col, fit_rows)
-    sums = with_text_columns(sample, [label_col], "sums array<double>", text_col, start)
+    sums = with_text_columns(labelled, [label_col], "sums array<double>", text_col, start)
     rows = sums.collect() if lexicon else []
     weights = fit_logistic(np.array([r.sums for r in rows]), np.array([r[label_col] for r in rows], dtype=float)) \
         if rows else None
     if weights is not None:
-        weights[0] -= raised
+        weights[0] -= math.log(shares[1] / shares[0])
 
     def scorer() -> Callable[[str], float]:
         grammar = ClauseGrammar(lexicon)
