@@ -20,14 +20,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from galley.llm.text_batches import slices
 from galley.operators.common import number_within
 
 # White space as the tokenizer's split pattern sees it, which lacks the \x1c-\x1f of Python's \s.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_SPACES = "".join(c for c in map(chr, range(0x3001)) if re.match(f"[{_SPACE}]", c))
 # A token never reaches from a visible character into white space, so a text can be encoded in these parts.
 _PART = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 _END_OF_TEXT = "<|endoftext|>"
+# Longer runs of white space are encoded without the tokenizer's pattern, which looks back over all of them.
+_LONG_SPACE = 1000
 # Parts remembered per Python worker, about 60 MB; the store starts anew when full.
 _REMEMBERED_PARTS = 400_000
 
@@ -45,6 +49,13 @@ class ByteBpeEncoder:
         self._known: dict[str, bytes] = {}
 
     def _encode_part(self, part: str) -> bytes:
+        visible = part.lstrip(_SPACES)
+        spaces = len(part) - len(visible)
+        if spaces > _LONG_SPACE:
+            # The last of the white space before a word is split off with the word.
+            end = spaces - bool(visible)
+            run = self._encoding._encode_single_piece(part[:end])
+            return np.array(run, dtype="<u4").tobytes() + (self._encode_part(part[end:]) if visible else b"")
         if _END_OF_TEXT in part:
             ids = self._encoding.encode(part, allowed_special="all")
         else:
@@ -75,7 +86,7 @@ def tokenize_pieces(docs: DataFrame, ranks_path: str, window: int = 2048, end_id
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ByteBpeEncoder(ranks_file)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             rows, starts, lengths, totals, ids = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 packed = encoder.encode(text.as_py() or "") + last
@@ -195,14 +206,14 @@ def pack_pieces(pieces: DataFrame, order: Sequence[Column], window: int = 2048,
              .withColumn("_units", F.ceil(F.col("length") / unit).cast("int")))
     histogram = {r["_units"]: r["count"] for r in sized.groupBy("_units").count().collect()}
     shares = spark.createDataFrame(_shares(plan_sequences(histogram, window // unit)),
-                                   "units int, low bigint, high bigint, each int, sequence bigint, slot int")
+                                   "_size int, _low bigint, _high bigint, _each int, _sequence bigint, _first int")
     ranked = number_within(sized, "_units", order, "_rank").withColumn("_rank", F.col("_rank") - 1)
     # A length has a row per planned combination that uses it: hundreds in all, however many pieces there are.
-    placed = ranked.join(F.broadcast(shares), (F.col("_units") == F.col("units")) & (F.col("_rank") >= F.col("low"))
-                         & (F.col("_rank") < F.col("high")))
-    place = F.col("_rank") - F.col("low")
+    placed = ranked.join(F.broadcast(shares), (F.col("_units") == F.col("_size")) & (F.col("_rank") >= F.col("_low"))
+                         & (F.col("_rank") < F.col("_high")))
+    place = F.col("_rank") - F.col("_low")
     before = Window.partitionBy("sequence_id").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    return (placed.withColumn("sequence_id", F.col("sequence") + F.floor(place / F.col("each")))
-            .withColumn("_slot", F.col("slot") + place % F.col("each"))
+    return (placed.withColumn("sequence_id", F.col("_sequence") + F.floor(place / F.col("_each")))
+            .withColumn("_slot", F.col("_first") + place % F.col("_each"))
             .withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-            .drop("_units", "_rank", "_slot", "units", "low", "high", "each", "sequence", "slot"))
+            .drop("_units", "_rank", "_slot", "_size", "_low", "_high", "_each", "_sequence", "_first"))
