@@ -25,8 +25,9 @@ _HEX = re.compile(r"[0-9a-f]+")
 _LONG_HEX = re.compile(r"[0-9a-f]{24}")
 
 _TERM = r"""(?:"(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[^\s"'`;,+#]+)"""
+# A name starts at the first letter of a run of word characters, which is read once, however long it is.
 _STATEMENT = re.compile(
-    rf"""([A-Za-z_][\w.-]*)["'\]]?[ \t]*(?::[ \t]*[\w.]+[ \t]*=|:=|=>|=|:)[ \t]*({_TERM}(?:[ \t]*\+[ \t]*{_TERM})*)""")
+    rf"""(?<![\w.-])(?:(?![A-Za-z_])[\w.-])*+([A-Za-z_][\w.-]*+)["'\]]?[ \t]*(?::[ \t]*[\w.]+[ \t]*=|:=|=>|=|:)[ \t]*({_TERM}(?:[ \t]*\+[ \t]*{_TERM})*)""")
 _TERMS = re.compile(_TERM)
 # How strongly a word in a name suggests that its value is secret.
 _SENSITIVE = {"password": 3, "passwd": 3, "passphrase": 3, "pwd": 3, "secret": 3, "token": 3, "apikey": 3,
