@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from galley.llm.text_batches import with_text_columns
 
@@ -132,7 +133,9 @@ def judge_documents(docs: DataFrame, columns: Sequence[str], text_col: str = "te
     and is not kept.  Null ids and repeated rows are judged like any other row, an empty
     table gives no rows, and columns named like the added ones are replaced.
     """
-    sample = measure([r[0] or "" for r in docs.select(text_col).limit(sample_rows).collect()])
+    # Chosen by a hash of the row, since the first rows of a table may all come from one source.
+    chosen = docs.orderBy(F.xxhash64(*docs.columns)).limit(sample_rows).select(text_col)
+    sample = measure([r[0] or "" for r in chosen.collect()])
     cascade = [rule.rejects for rule in order_rules([d for d in sample if not base_failed(d)], rules)]
 
     def start():

@@ -102,7 +102,7 @@ def top_matches(vectors: DataFrame, is_query: Column, count: int, id_col: str =
     with the query's own id is never its match.  An empty table gives no rows.
     """
     finite = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("int"))
+    whole = F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale).cast("bigint"))
     usable = materialize(vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & finite)
                          .select(F.col(id_col).cast("bigint").alias("id"), whole.alias("v"),
                                  F.coalesce(is_query, F.lit(False)).alias("asks")))
