@@ -1,4 +1,4 @@
-"""What was known when a service day was last ordered, against what was finally booked."""
+"""What was known when a service day was ordered: against what was finally booked, and cycle by cycle."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from galley.config import CateringConfig, DEFAULT_CONFIG
 from galley.operators import demand as D
 from galley.operators import pricing as P
-from galley.sources.tables import BookingTables, booking_tables
+from galley.operators.order_replay import lines_by_change, replay_orders
+from galley.sources.tables import BookingTables, booking_tables, read_table
 
 
 def known_when_ordered(tables: BookingTables, config: CateringConfig = DEFAULT_CONFIG) -> BookingTables:
@@ -41,3 +42,12 @@ def horizon_demand_gap(spark: SparkSession, tables_dir: str, config: CateringCon
     return (both.groupBy("service_date", "flight_no", "delivery_code")
             .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("horizon_meals", "final_meals")])
             .withColumn("change", F.col("final_meals") - F.col("horizon_meals")))
+
+
+def horizon_day_replay(spark: SparkSession, tables_dir: str, config: CateringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """What each cycle of every service day's ordering day would have sent, against the order that earlier cycles left.
+
+    Shows when a day was first ordered, how often it was patched, and which meals no patch would order.
+    """
+    catalogue = P.product_catalogue(read_table(spark, tables_dir, "product_pages"))
+    return replay_orders(lines_by_change(booking_tables(spark, tables_dir), catalogue, config), config)
