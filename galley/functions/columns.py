@@ -54,11 +54,6 @@ def order_ref(order_date: Column, config: CateringConfig) -> Column:
     return F.concat(F.lit(config.order_ref_prefix), F.date_format(order_date, "yyyyMMdd"))
 
 
-def starts_with_ignoring_case(text: Column, prefix: Column) -> Column:
-    """Prefix test that ignores letter case; a null text never matches."""
-    return F.upper(text.substr(F.lit(1), F.length(prefix))) == F.upper(prefix)
-
-
 def line_text(flight_no: Column, name: Column, config: CateringConfig) -> Column:
     return F.concat(flight_no, F.lit(" - "), F.coalesce(name, F.lit("")), F.lit(config.line_text_suffix))
 

@@ -15,9 +15,9 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """Keep, per group of ``keys``, the values of ``carry`` from the first row by ``order``.
 
     ``order`` lists ascending sort keys (nulls first); negate or rank a column to
-    sort it descending.  The pick is a ``min`` over a struct, so it runs as a hash
-    aggregate with a map-side partial step: a hot key is pre-reduced in every task
-    before the shuffle instead of being sorted in one task as a window would be.
+    sort it descending.  The pick is a ``min`` over a struct, an aggregate with a map-side
+    partial step: a hot key is reduced to one row in every task before the shuffle,
+    where a window would gather and sort all its rows in one task.
     """
     sort_fields = [o.alias(f"_o{i}") for i, o in enumerate(order)]
     picked = F.min(F.struct(*sort_fields, *[F.col(c).alias(c) for c in carry])).alias("_first")

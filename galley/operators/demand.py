@@ -77,15 +77,18 @@ def enriched_lines(tables: BookingTables, config: CateringConfig = DEFAULT_CONFI
     lines = tables.booking_line.select("meal_booking_id", "meal_type_id", "order_type", "quantity")
     meal_type = tables.meal_type.select("meal_type_id", F.col("name").alias("meal_name"),
                                         F.col("meal_delivery_code").alias("delivery_code"))
-    extras = tables.extra_order.select("flight_id", "meal_type_id", "number_of_extra")
-    joined = (lines.join(booking_flight, "meal_booking_id")
+    # A flight's few extras travel with its booking, so the lines are not shuffled again to find theirs.
+    extras = tables.extra_order.groupBy("flight_id").agg(
+        F.collect_list(F.struct("meal_type_id", "number_of_extra")).alias("extras"))
+    joined = (lines.join(booking_flight.join(extras, "flight_id", "left"), "meal_booking_id")
               .join(meal_type, "meal_type_id")
-              .join(extras, ["flight_id", "meal_type_id"], "left"))
+              .select("*", F.explode_outer(F.filter("extras", lambda e: e["meal_type_id"] == F.col("meal_type_id")))
+                      .alias("extra")))
     return joined.select(
         "service_date", "flight_id", "flight_no", "departure_date", "meal_booking_id",
         "meal_type_id", "meal_name", "delivery_code", "order_type",
         category(F.col("order_type"), config).alias("category"),
-        "quantity", F.coalesce("number_of_extra", F.lit(0)).alias("number_of_extra"))
+        "quantity", F.coalesce("extra.number_of_extra", F.lit(0)).alias("number_of_extra"))
 
 
 def deduplicated_lines(enriched: DataFrame) -> DataFrame:

@@ -136,6 +136,13 @@ def created_id_backfill(lines: DataFrame, actions: DataFrame, readback_pages: Da
                          F.col("resource_id").alias("calendar_resource_id"), reason.alias("reject_reason"))
 
 
+def follow_up_lines(lines: DataFrame, actions: DataFrame, readback_pages: DataFrame) -> DataFrame:
+    """The order lines that the patches after a create carry, with the ids that the service gave them."""
+    ids = created_id_backfill(lines, actions, readback_pages).where(
+        F.col("reject_reason").isNull() & F.col("line_id").isNotNull()).select("service_date", "pos", "line_id")
+    return lines.drop("line_id").join(ids, ["service_date", "pos"])
+
+
 def follow_up_patches(lines: DataFrame, actions: DataFrame, flights: DataFrame, readback_pages: DataFrame,
                       config: CateringConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per create day: the patch that puts the created order's lines on the calendar, or why there is none.
@@ -152,9 +159,7 @@ def follow_up_patches(lines: DataFrame, actions: DataFrame, flights: DataFrame,
         resource_id.alias("calendar_resource_id"),
         F.when(order.isNull(), F.lit("not_found")).when(resource_id.isNull(), F.lit("no_calendar_resource"))
         .alias("reject_reason"))
-    ids = created_id_backfill(lines, actions, readback_pages).where(
-        F.col("reject_reason").isNull() & F.col("line_id").isNotNull()).select("service_date", "pos", "line_id")
-    known = lines.drop("line_id").join(ids, ["service_date", "pos"])
+    known = follow_up_lines(lines, actions, readback_pages)
     days = lookup.where(F.col("reject_reason").isNull()).select("service_date", "order_ref",
                                                                 F.lit("patch").alias("action"))
     documents = patch_documents(known, days, lookup, flights, config).select("service_date", "document")
@@ -164,14 +169,15 @@ def follow_up_patches(lines: DataFrame, actions: DataFrame, flights: DataFrame,
                     F.when(F.col("reject_reason").isNull(), F.coalesce("n", F.lit(0))).cast("bigint").alias("n_lines")))
 
 
-def sent_lines(lines: DataFrame, changes: DataFrame) -> DataFrame:
+def sent_lines(lines: DataFrame, changes: DataFrame, follow_ups: DataFrame) -> DataFrame:
     """The lines each request carried, by method: POST sends all desired lines in pos
-    order, PATCH the matched ones in pos order.  Columns: service_date, method, sent_pos,
-    flight_no, product_id."""
+    order, PATCH the matched ones, or after a create those of ``follow_up_lines``, in pos
+    order.  Columns: service_date, method, sent_pos, flight_no, product_id."""
+    columns = ["service_date", "pos", "flight_no", "product_id"]
     posted = lines.select("service_date", F.lit("POST").alias("method"), F.col("pos").alias("sent_pos"),
                           "flight_no", "product_id")
     patched = number_within(
-        changes.where(F.col("line_id").isNotNull()).select("service_date", "pos", "flight_no", "product_id"),
+        changes.where(F.col("line_id").isNotNull()).select(*columns).unionByName(follow_ups.select(*columns)),
         "service_date", [F.col("pos")], "sent_pos").select(
         "service_date", F.lit("PATCH").alias("method"), F.col("sent_pos").cast("int").alias("sent_pos"),
         "flight_no", "product_id")

@@ -17,7 +17,7 @@ from galley.plans.demand_jobs import _as_date
 from galley.plans.pricing_jobs import DesiredOrders, desired_orders, flight_list
 from galley.session import job_dir, new_run_dir
 from galley.sinks import materialize, write_audit, write_outbox
-from galley.sources.pages import order_results
+from galley.sources.pages import order_results, page_problem
 from galley.sources.tables import booking_tables, read_table
 
 
@@ -69,7 +69,13 @@ def order_cycle(spark: SparkSession, tables_dir: str, config: CateringConfig = D
 
 def existing_order_lookup(spark: SparkSession, tables_dir: str,
                           config: CateringConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Each day's existing order (first exact ref over all landed pages) and whether it is active."""
+    """Each day's existing order (first exact ref over all landed pages) and whether it is active.
+
+    Pages that can't be read hold no orders; they are listed in the job's audit table.
+    """
+    problem = page_problem(F.col("body"))
+    unreadable = read_table(spark, tables_dir, "order_pages").select("page_no", "request_ref", problem.alias("problem"))
+    write_audit(unreadable.where(F.col("problem").isNotNull()), f"{job_dir(spark, 'existing_order_lookup')}/unreadable_pages", 0)
     return order_cycle(spark, tables_dir, config).lookup.select(*R.LOOKUP_COLUMNS)
 
 
@@ -113,10 +119,16 @@ def patch_documents(spark: SparkSession, tables_dir: str, config: CateringConfig
     return spark.read.schema(docs.schema).json(path).select(*docs.columns)
 
 
+def sent_lines(spark: SparkSession, tables_dir: str, cycle: OrderCycle) -> DataFrame:
+    """The lines that each request of ``cycle`` carried, those of the patches that follow a create included."""
+    follow_ups = Doc.follow_up_lines(cycle.desired.lines, cycle.actions, read_table(spark, tables_dir, "readback_pages"))
+    return Doc.sent_lines(cycle.desired.lines, cycle.changes, follow_ups)
+
+
 def rejected_lines(spark: SparkSession, tables_dir: str, config: CateringConfig = DEFAULT_CONFIG) -> DataFrame:
     """The order service's positional line errors tied to the lines that were sent."""
     cycle = order_cycle(spark, tables_dir, config)
-    sent = Doc.sent_lines(cycle.desired.lines, cycle.changes)
+    sent = sent_lines(spark, tables_dir, cycle)
     return Doc.rejected_lines(read_table(spark, tables_dir, "responses"), cycle.desired.keys, sent)
 
 

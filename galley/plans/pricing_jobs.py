@@ -38,11 +38,15 @@ class DesiredOrders:
     def keys(self) -> DataFrame:
         return P.order_keys(self.demand, self.config)
 
+    def planned_lines(self) -> DataFrame:
+        """The priced lines, for a job that reads them once."""
+        prices = read_table(self.spark, self.tables_dir, "prices")
+        return P.priced_order_lines(self.rollup, self.catalogue, prices, self.keys, self.config)
+
     @cached_property
     def lines(self) -> DataFrame:
         """The priced lines, stored once, since most jobs read them several times."""
-        prices = read_table(self.spark, self.tables_dir, "prices")
-        return materialize(P.priced_order_lines(self.rollup, self.catalogue, prices, self.keys, self.config))
+        return materialize(self.planned_lines())
 
     @cached_property
     def unmatched(self) -> DataFrame:
@@ -75,7 +79,7 @@ def order_keys(spark: SparkSession, tables_dir: str, config: CateringConfig = DE
 def priced_order_lines(spark: SparkSession, tables_dir: str,
                        config: CateringConfig = DEFAULT_CONFIG) -> DataFrame:
     """The desired order lines of every day, written and returned read back."""
-    lines = desired_orders(spark, tables_dir, config).lines
+    lines = desired_orders(spark, tables_dir, config).planned_lines()
     return write_and_reload(spark, lines, f"{new_run_dir(spark, 'priced_order_lines')}/lines")
 
 

@@ -49,8 +49,12 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, job: str) -> str:
-    """The lasting folder of ``job`` below the shared folder: a rerun finds, and replaces, what it wrote before."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
+    """The lasting folder of ``job`` below the shared folder: a rerun finds, and replaces, what it wrote before.
+
+    Spark keeps each session's checkpoints in a folder of its own within the one that was set, so without
+    the setting that one is taken, which later sessions share.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark).rsplit("/", 1)[0]
     return f"{root.rstrip('/')}/galley/{job}"
 
 

@@ -14,11 +14,18 @@ from pyspark.sql import functions as F
 from galley.schemas import ERROR_BODY, ORDER_PAGE, PRODUCT_PAGE
 
 
+_END = "end of page"
+
+
 def is_json(body: Column) -> Column:
-    """Whether ``body`` is exactly one JSON value; parsers accept an empty text or ignore what follows the value."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    first, second = (F.try_variant_get(wrapped, f"$[{i}]", "variant") for i in (0, 1))
-    return first.isNotNull() & second.isNull()
+    """Whether ``body`` is exactly one JSON value; parsers accept an empty text or ignore what follows the value.
+
+    The body is read as the first of two list elements, so a bracket in it can't end the list unnoticed.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f', "{_END}"]')))
+    first, third = (F.try_variant_get(wrapped, f"$[{i}]", "variant") for i in (0, 2))
+    end = F.try_variant_get(wrapped, "$[1]", "string")
+    return first.isNotNull() & F.coalesce(end == _END, F.lit(False)) & third.isNull()
 
 
 def page_problem(body: Column) -> Column:
@@ -67,11 +74,12 @@ def error_entries(responses: DataFrame) -> DataFrame:
     """Positional line errors of rejected (status 400) requests.
 
     One row per non-empty entry and field: response_id, order_ref, method,
-    line_no (from 1), field, messages (error texts in document order).
+    line_no (from 1), field, messages (error texts in document order).  Bodies that are
+    not valid JSON give no rows.
     """
     parsed = (responses.where(F.col("status") == 400)
               .select("response_id", "order_ref", "method",
-                      F.from_json("body", ERROR_BODY).alias("b")))
+                      F.from_json(F.when(is_json(F.col("body")), F.col("body")), ERROR_BODY).alias("b")))
     entries = parsed.select(
         "response_id", "order_ref", "method",
         F.posexplode("b.errors.lines").alias("pos", "entry"))

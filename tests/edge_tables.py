@@ -28,8 +28,8 @@ def booking_rows(day: dt.date, k: int = 0) -> dict:
     created = ts(day - dt.timedelta(days=30))
     flight = [(f + 1, 1, d + 11, ts(day), created), (f + 2, 2, d + 12, ts(day, 13), created),
               (f + 3, 1, d + 13, ts(nxt), created), (f + 4, 9, d + 14, ts(day), created)]
-    departure = [(d + 11, "RC 0414", ts(day, 8, 30), "ok"), (d + 12, "RC 0450", ts(nxt, 0, 30), "ok"),
-                 (d + 13, "RC 0414", ts(nxt, 8, 30), "ok"), (d + 14, "RC 0499", ts(day, 10), "ok")]
+    departure = [(d + 11, "XJ 7231", ts(day, 8, 30), "ok"), (d + 12, "XJ 7268", ts(nxt, 0, 30), "ok"),
+                 (d + 13, "XJ 7231", ts(nxt, 8, 30), "ok"), (d + 14, "XJ 7291", ts(day, 10), "ok")]
     booking = [(b + 100, f + 1, created, "web"), (b + 101, f + 1, created, "web"), (b + 200, f + 2, created, "web"),
                (b + 300, f + 3, created, "web"), (b + 400, f + 4, created, "web")]
     extras = [(e + 1, f + 1, 1, 3, created), (e + 2, f + 1, 3, 2, created), (e + 3, f + 2, 3, 1, created),
@@ -51,17 +51,17 @@ def merge(*parts: dict) -> dict:
 
 
 def reference_rows() -> dict:
-    return {"flight_nr": [(1, "RC", dt.date(2024, 1, 1), True), (2, "RC", dt.date(2024, 1, 1), True)],
+    return {"flight_nr": [(1, "XJ", dt.date(2024, 1, 1), True), (2, "XJ", dt.date(2024, 1, 1), True)],
             "meal_type": MEAL_TYPES, "prices": PRICES,
             "product_pages": [(1, json.dumps({"count": 4, "next": None, "results": CATALOGUE}))]}
 
 
 def desired_lines() -> list[dict]:
     """The order lines the edge tables should produce, in pos order."""
-    return [dict(flight="RC 0414", product=318044, name="Sandwich", qty="14.00", price="12.25"),
-            dict(flight="RC 0414", product=318058, name="Crew meal", qty="6.00", price="7.50"),
-            dict(flight="RC 0450", product=318061, name="Vegan", qty="1.00", price="31.75"),
-            dict(flight="RC 0450", product=318066, name="Snack", qty="3.00", price="0.00")]
+    return [dict(flight="XJ 7231", product=318044, name="Sandwich", qty="14.00", price="12.25"),
+            dict(flight="XJ 7231", product=318058, name="Crew meal", qty="6.00", price="7.50"),
+            dict(flight="XJ 7268", product=318061, name="Vegan", qty="1.00", price="31.75"),
+            dict(flight="XJ 7268", product=318066, name="Snack", qty="3.00", price="0.00")]
 
 
 def order(ref: str, day: dt.date, order_id: int, lines: list[dict] | None, deleted=None, resource=True,

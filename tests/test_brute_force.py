@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pandas as pd
 
-from galley.operators.documents import sent_lines
+from galley.plans.order_jobs import sent_lines
 from galley.plans import order_jobs
 from galley.plans.forecast_jobs import final_meal_forecast, forecast, horizon_and_final, meals_per_booking
 from galley.sources.tables import read_table
@@ -35,7 +35,7 @@ def texts(value):
 def test_rejected_lines_by_hand(spark):
     cycle = order_jobs.order_cycle(spark, TABLES)
     sent = defaultdict(dict)
-    for r in sent_lines(cycle.desired.lines, cycle.changes).collect():
+    for r in sent_lines(spark, TABLES, cycle).collect():
         sent[(r.service_date, r.method)][r.sent_pos] = (r.flight_no, r.product_id)
     days = defaultdict(list)
     for r in cycle.desired.keys.collect():

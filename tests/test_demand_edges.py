@@ -24,10 +24,10 @@ def test_horizon_demand(spark, edge_dir):
     got = sorted((r.flight_no, r.departure_date, r.category, r.meal_name, r.quantity) for r in rows)
     d, n = DAY, DAY + dt.timedelta(days=1)
     assert got == sorted([
-        ("RC 0414", d, "Sola", "Sandwich", 8), ("RC 0414", d, "Prepaid", "Sandwich", 2),
-        ("RC 0414", d, "Ekstra", "Sandwich", 4), ("RC 0414", d, "Crew", "Crew meal", 6),
-        ("RC 0450", n, "Sola", "Vegan", 1), ("RC 0450", n, "Sola", "Special", 2),
-        ("RC 0450", n, "Ekstra", "Snack", 3)])
+        ("XJ 7231", d, "Sola", "Sandwich", 8), ("XJ 7231", d, "Prepaid", "Sandwich", 2),
+        ("XJ 7231", d, "Ekstra", "Sandwich", 4), ("XJ 7231", d, "Crew", "Crew meal", 6),
+        ("XJ 7268", n, "Sola", "Vegan", 1), ("XJ 7268", n, "Sola", "Special", 2),
+        ("XJ 7268", n, "Ekstra", "Snack", 3)])
     assert sum(r.quantity for r in rows) == 26
     assert {r.service_date for r in rows} == {DAY}
 
@@ -42,18 +42,18 @@ def test_rejects_carry_first_failing_reason(spark, edge_dir):
 def test_priced_lines(spark, edge_dir):
     rows = pricing_jobs.priced_order_lines(spark, edge_dir).where(f"service_date = '{DAY}'").orderBy("pos").collect()
     got = [(r.pos, r.flight_no, r.product_id, r.qty, r.unit_sales_price, r.requires_calendar) for r in rows]
-    assert got == [(1, "RC 0414", 318044, Decimal("14.0000"), Decimal("12.2500"), False),
-                   (2, "RC 0414", 318058, Decimal("6.0000"), Decimal("7.5000"), True),
-                   (3, "RC 0450", 318061, Decimal("1.0000"), Decimal("31.7500"), False),
-                   (4, "RC 0450", 318066, Decimal("3.0000"), Decimal("0.0000"), False)]
+    assert got == [(1, "XJ 7231", 318044, Decimal("14.0000"), Decimal("12.2500"), False),
+                   (2, "XJ 7231", 318058, Decimal("6.0000"), Decimal("7.5000"), True),
+                   (3, "XJ 7268", 318061, Decimal("1.0000"), Decimal("31.7500"), False),
+                   (4, "XJ 7268", 318066, Decimal("3.0000"), Decimal("0.0000"), False)]
     assert {r.order_ref for r in rows} == {"MealOrder_20241024"}
-    assert rows[1].line_text == "RC 0414 - Crew meal (flogmatur)"
-    assert rows[1].calendar_text == "RC 0414 - Product - Crew meal, Quantity - 6"
+    assert rows[1].line_text == "XJ 7231 - Crew meal (flogmatur)"
+    assert rows[1].calendar_text == "XJ 7231 - Product - Crew meal, Quantity - 6"
 
 
 def test_unmatched_and_totals(spark, edge_dir):
     unmatched = pricing_jobs.unmatched_delivery_codes(spark, edge_dir).where(f"service_date = '{DAY}'").collect()
-    assert [(r.flight_no, r.delivery_code, r.quantity) for r in unmatched] == [("RC 0450", "999999", 2)]
+    assert [(r.flight_no, r.delivery_code, r.quantity) for r in unmatched] == [("XJ 7268", "999999", 2)]
     lines = pricing_jobs.priced_order_lines(spark, edge_dir).where(f"service_date = '{DAY}'").collect()
     from galley.plans import report_jobs
     totals = report_jobs.daily_meal_totals(spark, edge_dir).where(f"service_date = '{DAY}'").collect()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from galley.plans import held_order_jobs, horizon_jobs, order_jobs, pricing_jobs
 from galley.plans.sql import reference_sql
+from galley.session import job_dir
 from tests.compare import duck_rows, duck_views
 
 
@@ -73,3 +74,13 @@ def test_a_rerun_of_a_batch_leaves_one_copy(spark, sf01):
     count = first.count()
     order_jobs.create_documents(spark, sf01, batch_id=7)
     assert spark.read.json(os.path.dirname(folder)).where("batch_id = 7").count() == count
+
+
+def test_later_sessions_share_the_folder_of_a_job(spark, scratch):
+    before = spark.sparkContext.getCheckpointDir().rsplit("/", 1)[0]
+    spark.sparkContext.setCheckpointDir(scratch)
+    first, session = job_dir(spark, "orders"), spark.sparkContext.getCheckpointDir()
+    # Spark gives every session a folder of its own within the one that is set.
+    spark.sparkContext.setCheckpointDir(scratch)
+    assert spark.sparkContext.getCheckpointDir() != session and job_dir(spark, "orders") == first
+    spark.sparkContext.setCheckpointDir(before)

@@ -35,8 +35,8 @@ CASES = {
     "qty_and_price": ("patch", lambda d, k: [order(ref(d), d, oid(k), existing_lines(
         oid(k), {1: {"qty": "13.00", "unit_sales_price": "40.00"}}))]),
     "text_case_and_longer": ("noop", lambda d, k: [order(ref(d), d, oid(k), existing_lines(
-        oid(k), {1: {"line_text": "rc 0414 - sandwich (flogmatur)"},
-                   2: {"line_text": "RC 04145 - Crew meal (flogmatur)"}}))]),
+        oid(k), {1: {"line_text": "xj 7231 - sandwich (flogmatur)"},
+                   2: {"line_text": "XJ 72315 - Crew meal (flogmatur)"}}))]),
     "first_repeat_wins": ("noop", lambda d, k: [order(ref(d), d, oid(k), existing_lines(oid(k)) + [
         dict(existing_lines(oid(k))[0], id=oid(k) * 10 + 9, qty="99.00")])]),
     "unwanted_line": ("noop", lambda d, k: [order(ref(d), d, oid(k), existing_lines(oid(k)) + [
@@ -111,7 +111,7 @@ def test_patch_uses_existing_delivery_date(patches):
     doc = patches[day_of("later_delivery")]
     assert doc["date"] == later and doc["delivery_date"] == later
     assert doc["calendar_event_resources"][0]["start_datetime"] == later + "T07:00:00Z"
-    assert doc["calendar_event_resources"][0]["title"] == f"Flight Meals for {later} - Flights: RC 0414, RC 0450"
+    assert doc["calendar_event_resources"][0]["title"] == f"Flight Meals for {later} - Flights: XJ 7231, XJ 7268"
 
 
 def test_create_document(spark, cycle_dir):
@@ -120,7 +120,7 @@ def test_create_document(spark, cycle_dir):
     day = day_of("absent").isoformat()
     assert doc["ref"] == ref(day_of("absent")) and doc["title"] == f"Meal Order for {day}"
     assert [l["pos"] for l in doc["lines"]] == [1, 2, 3, 4]
-    assert doc["lines"][1] == {"pos": 2, "product_id": 318058, "line_text": "RC 0414 - Crew meal (flogmatur)",
+    assert doc["lines"][1] == {"pos": 2, "product_id": 318058, "line_text": "XJ 7231 - Crew meal (flogmatur)",
                                "qty": "6.00", "unit_sales_price": "7.50", "unit_cost_price": "0.00",
                                "discount_per": None, "calendar_event_resource_items": []}
     assert doc["calendar_event_resources"] == [{
