@@ -15,8 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from galley.llm.labelled_samples import hashed_place
 from galley.llm.text_batches import with_text_columns
 
 SYMBOLS = b"#*$%&|<>"
@@ -129,12 +129,12 @@ def judge_documents(docs: DataFrame, columns: Sequence[str], text_col: str = "te
                     rules: Sequence[Rule] = RULES, sample_rows: int = 500) -> DataFrame:
     """``columns`` of ``docs`` with the counts of each text, base_failed and kept.
 
-    ``sample_rows`` texts are timed to order the rules.  A null or empty text has no words
+    About ``sample_rows`` texts are timed to order the rules.  A null or empty text has no words
     and is not kept.  Null ids and repeated rows are judged like any other row, an empty
     table gives no rows, and columns named like the added ones are replaced.
     """
     # Chosen by a hash of the row, since the first rows of a table may all come from one source.
-    chosen = docs.orderBy(F.xxhash64(*docs.columns)).limit(sample_rows).select(text_col)
+    chosen = docs.where(hashed_place(*docs.columns) < sample_rows / max(docs.count(), 1)).select(text_col)
     sample = measure([r[0] or "" for r in chosen.collect()])
     cascade = [rule.rejects for rule in order_rules([d for d in sample if not base_failed(d)], rules)]
 
