@@ -9,13 +9,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from galley.plans import (audit_jobs, demand_jobs, forecast_jobs, held_order_jobs, horizon_jobs, order_jobs, pricing_jobs,
-                          report_jobs, state_jobs)
+from galley.plans import (audit_jobs, demand_jobs, demand_log, forecast_jobs, held_order_jobs, horizon_jobs, order_jobs,
+                          pricing_jobs, report_jobs, state_jobs)
 from galley.session import build_session
-from galley.streaming import booking_streams, order_sync
+from galley.streaming import booking_streams, document_delivery, order_sync
 
 MODULES = (demand_jobs, pricing_jobs, order_jobs, report_jobs, audit_jobs, state_jobs, forecast_jobs, held_order_jobs,
-           horizon_jobs, booking_streams, order_sync)
+           horizon_jobs, demand_log, booking_streams, document_delivery, order_sync)
 
 
 def jobs() -> dict:

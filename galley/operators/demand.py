@@ -10,8 +10,9 @@ DataFrame with a ``service_date`` column) or a ``date_range`` to restrict it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galley.config import CateringConfig, DEFAULT_CONFIG
@@ -59,11 +60,12 @@ def dated_flights(tables: BookingTables, days: DataFrame | None = None,
 
 def enriched_lines(tables: BookingTables, config: CateringConfig = DEFAULT_CONFIG,
                    days: DataFrame | None = None,
-                   date_range: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+                   date_range: tuple[dt.date, dt.date] | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Each latest-booking line joined to flight, flight number, departure, meal type and extras.
 
     Lines of superseded bookings and dangling references drop out; extras fan out,
     one row per matching extra_order row, or one row with 0 extras when none.
+    ``carry`` names columns of the booking lines to keep as well.
     """
     flights = dated_flights(tables, days, date_range)
     bookings = tables.meal_booking
@@ -74,7 +76,7 @@ def enriched_lines(tables: BookingTables, config: CateringConfig = DEFAULT_CONFI
     # Resolve the small per-flight side first, so the largest table is shuffled once,
     # on meal_booking_id, against one row per flight.
     booking_flight = latest.join(flights, "flight_id")
-    lines = tables.booking_line.select("meal_booking_id", "meal_type_id", "order_type", "quantity")
+    lines = tables.booking_line.select("meal_booking_id", "meal_type_id", "order_type", "quantity", *carry)
     meal_type = tables.meal_type.select("meal_type_id", F.col("name").alias("meal_name"),
                                         F.col("meal_delivery_code").alias("delivery_code"))
     # A flight's few extras travel with its booking, so the lines are not shuffled again to find theirs.
@@ -88,19 +90,27 @@ def enriched_lines(tables: BookingTables, config: CateringConfig = DEFAULT_CONFI
         "service_date", "flight_id", "flight_no", "departure_date", "meal_booking_id",
         "meal_type_id", "meal_name", "delivery_code", "order_type",
         category(F.col("order_type"), config).alias("category"),
-        "quantity", F.coalesce("extra.number_of_extra", F.lit(0)).alias("number_of_extra"))
+        "quantity", F.coalesce("extra.number_of_extra", F.lit(0)).alias("number_of_extra"), *carry)
 
 
-def deduplicated_lines(enriched: DataFrame) -> DataFrame:
+def deduplicated_lines(enriched: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per (service_date, flight_no, delivery_code, category); the rest are dropped.
 
     The kept row is the first by order_type (nulls first), flight_id, meal_type_id,
-    quantity descending (nulls last) and number_of_extra descending.
+    quantity descending (nulls last) and number_of_extra descending.  Of equal rows, the one
+    with the smallest ``carry`` columns is kept.
     """
     order = [F.col("order_type"), F.col("flight_id"), F.col("meal_type_id"),
              *desc_nulls_last(F.col("quantity")), -F.col("number_of_extra").cast("long")]
-    carry = [c for c in ENRICHED_COLUMNS if c not in DEDUP_KEYS]
-    return first_per_group(enriched, DEDUP_KEYS, order, carry).select(*ENRICHED_COLUMNS)
+    values = [c for c in ENRICHED_COLUMNS if c not in DEDUP_KEYS]
+    return first_per_group(enriched, DEDUP_KEYS, order, [*values, *carry]).select(*ENRICHED_COLUMNS, *carry)
+
+
+def ordered_meals(config: CateringConfig = DEFAULT_CONFIG) -> Column:
+    """The meals that an enriched row asks for: extras count for seat-sale rows only."""
+    quantity = F.col("quantity").cast("bigint")
+    return F.when(F.col("category") == config.seat_sale_category,
+                  quantity + F.col("number_of_extra").cast("bigint")).otherwise(quantity)
 
 
 def category_demand(deduplicated: DataFrame, config: CateringConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -112,25 +122,28 @@ def category_demand(deduplicated: DataFrame, config: CateringConfig = DEFAULT_CO
     """
     quantity = F.col("quantity").cast("bigint")
     extras = F.col("number_of_extra").cast("bigint")
-    meals = F.when(F.col("category") == config.seat_sale_category, quantity + extras).otherwise(quantity)
     rows = deduplicated.select(
         "service_date", "flight_no", "departure_date", "category", "meal_name", "delivery_code",
-        meals.alias("quantity"), quantity.alias("raw_quantity"), extras.alias("extras"))
+        ordered_meals(config).alias("quantity"), quantity.alias("raw_quantity"), extras.alias("extras"))
     return rows.where(F.coalesce(F.col("raw_quantity") > 0, F.lit(False))
                       | F.coalesce(F.col("extras") > 0, F.lit(False)))
 
 
+def first_failed_test(meals: Column) -> Column:
+    """The first validation test that a demand row of so many ``meals`` fails, or null."""
+    return (F.when(F.col("departure_date").isNull(), F.lit("null_date"))
+            .when(meals.isNull(), F.lit("null_quantity"))
+            .when(is_blank(F.col("delivery_code")), F.lit("blank_code"))
+            .when(meals <= 0, F.lit("non_positive_quantity")))
+
+
 def reject_reason(df: DataFrame) -> DataFrame:
     """Add ``reason``: the first failing validation test, or null for accepted rows."""
-    reason = (F.when(F.col("departure_date").isNull(), F.lit("null_date"))
-              .when(F.col("quantity").isNull(), F.lit("null_quantity"))
-              .when(is_blank(F.col("delivery_code")), F.lit("blank_code"))
-              .when(F.col("quantity") <= 0, F.lit("non_positive_quantity")))
     text = {c: F.coalesce(F.col(c), F.lit("")) for c in ("flight_no", "meal_name", "delivery_code")}
     return df.select(
         "service_date", text["flight_no"].alias("flight_no"), "departure_date", "category",
         text["meal_name"].alias("meal_name"), text["delivery_code"].alias("delivery_code"),
-        "quantity").withColumn("reason", reason)
+        "quantity").withColumn("reason", first_failed_test(F.col("quantity")))
 
 
 def checked_demand(tables: BookingTables, config: CateringConfig = DEFAULT_CONFIG,

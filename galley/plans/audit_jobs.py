@@ -11,9 +11,9 @@ from galley.operators import demand as D
 from galley.operators import pricing as P
 from galley.schemas import BOOKING_TABLES, source_schema
 from galley.session import new_run_dir
-from galley.sinks import write_audit
+from galley.sinks import materialize, write_audit
 from galley.sources.pages import order_results, page_problem
-from galley.sources.tables import read_table
+from galley.sources.tables import booking_tables, read_table
 
 
 def _lines_per_booking(booking_line: DataFrame) -> DataFrame:
@@ -193,6 +193,32 @@ def landed_page_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("source", "page_no", "problem", "body_length")
 
 
+def booked_meal_ledger(spark: SparkSession, tables_dir: str, config: CateringConfig = DEFAULT_CONFIG) -> DataFrame:
+    """What became of every meal of the latest bookings: per service day and fate, its lines and meals.
+
+    'unlinked' lines lack a flight, date, flight number, departure or meal type.  'dropped' ones lost
+    to another line of the same flight number, code and category.  'rejected' ones failed validation,
+    'no_product' ones match nothing in the catalogue, and the rest are 'ordered'.  A replayed line counts once.
+    """
+    tables = booking_tables(spark, tables_dir)
+    enriched = materialize(D.enriched_lines(tables, config, carry=["line_id"]))
+    products = P.matchable_products(P.product_catalogue(read_table(spark, tables_dir, "product_pages")))
+    kept = D.deduplicated_lines(enriched, ["line_id"]).join(
+        products.select(F.col("code").alias("delivery_code"), "product_id"), "delivery_code", "left")
+    fate = (F.when(D.first_failed_test(D.ordered_meals(config)).isNotNull(), "rejected")
+            .when(F.col("product_id").isNull(), "no_product").otherwise("ordered"))
+    linked = enriched.select("line_id").distinct().join(kept.select("line_id", fate.alias("fate")), "line_id", "left").select(
+        "line_id", F.coalesce("fate", F.lit("dropped")).alias("fate"))
+
+    days = tables.flight.select("flight_id", F.to_date("flight_date").alias("service_date"))
+    latest = D.latest_bookings(tables.meal_booking).join(days, "flight_id", "left").select("meal_booking_id", "service_date")
+    booked = (tables.booking_line.where("quantity > 0").select("line_id", "meal_booking_id", "quantity")
+              .join(latest, "meal_booking_id").dropDuplicates(["line_id"]))
+    return (booked.join(linked, "line_id", "left")
+            .groupBy("service_date", F.coalesce("fate", F.lit("unlinked")).alias("fate"))
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("meals")))
+
+
 def booking_source_ingest(spark: SparkSession, tables_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Land the seven booking tables unchanged into lake tables; rows read and written per table.
 

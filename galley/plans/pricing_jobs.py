@@ -105,7 +105,25 @@ def unpriced_order_lines(spark: SparkSession, tables_dir: str,
 def order_value_by_day(spark: SparkSession, tables_dir: str,
                        config: CateringConfig = DEFAULT_CONFIG) -> DataFrame:
     """Lines, meals and list-price value of each day's desired order, exact decimals."""
+    return order_values(desired_orders(spark, tables_dir, config).lines)
+
+
+def order_quantity_outliers(spark: SparkSession, tables_dir: str, config: CateringConfig = DEFAULT_CONFIG,
+                            factor: int = 10) -> DataFrame:
+    """Order lines of more than ``factor`` times the usual quantity of their product, to look at before they are sent.
+
+    The usual quantity is the exact median over the product's lines on all days.  It is found
+    from counts per quantity, so a product on every order does not gather its lines in one task.
+    """
     lines = desired_orders(spark, tables_dir, config).lines
+    usual = lines.groupBy("product_id").agg(F.median("qty").cast("decimal(18,4)").alias("usual_qty"))
+    return lines.join(usual, "product_id").where(F.col("qty") > factor * F.col("usual_qty")).select(
+        "service_date", "pos", "order_ref", "flight_no", "product_id", "qty", "usual_qty",
+        (F.col("qty") * F.col("unit_sales_price")).cast("decimal(38,8)").alias("value"))
+
+
+def order_values(lines: DataFrame) -> DataFrame:
+    """Per service day: the number of ``lines``, their meals and their value."""
     return lines.groupBy("service_date", "order_ref").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("qty").cast("decimal(38,4)").alias("meals"),
