@@ -12,13 +12,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galley.sinks import materialize
 
-# Rows per block, queries sent to a block together, and tasks that share one block's queries.
-_BLOCK_ROWS, _QUERY_ROWS, _LANES = 65_536, 64, 8
+# Rows per block, and the tasks to use at least: where there are fewer blocks, several tasks share one's queries.
+_BLOCK_ROWS, _MIN_TASKS = 65_536, 8
 
 
 def _slices(values: np.ndarray) -> list[np.ndarray]:
@@ -106,34 +107,49 @@ def top_matches(vectors: DataFrame, is_query: Column, count: int, id_col: str =
     usable = materialize(vectors.where(F.col(id_col).isNotNull() & F.col(vector_col).isNotNull() & finite)
                          .select(F.col(id_col).cast("bigint").alias("id"), whole.alias("v"),
                                  F.coalesce(is_query, F.lit(False)).alias("asks")))
-    rows, asking = usable.agg(F.count(F.lit(1)), F.count_if("asks")).first()
-    blocks, groups = max(1, -(-rows // _BLOCK_ROWS)), max(1, -(-asking // _QUERY_ROWS))
-    block = usable.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    index = (block.groupBy("block").agg(F.collect_list(F.struct("id", "v")).alias("rows"))
-             .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1)))))
-    queries = (usable.where("asks").withColumn("group", F.pmod(F.xxhash64("id"), F.lit(groups)))
-               .groupBy("group").agg(F.collect_list(F.struct("id", "v")).alias("queries"))
-               .select("queries", F.pmod("group", F.lit(_LANES)).cast("int").alias("lane"),
-                       F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-               .groupBy("block", "lane").agg(F.flatten(F.collect_list("queries")).alias("queries")))
-    meeting = index.join(queries, ["block", "lane"]).select("rows", "queries")
-
-    def table(entries: pa.Scalar) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        """Ids and vectors by the vectors' length."""
-        ids, lists = entries.values.field("id").to_numpy(), entries.values.field("v")
-        lengths = lists.value_lengths().to_numpy()
-        return {int(n): (ids[lengths == n], lists.filter(pa.array(lengths == n)).flatten().to_numpy()
-                         .reshape(-1, max(int(n), 1))[:, :int(n)]) for n in np.unique(lengths) if n}
+    blocks = max(1, -(-usable.count() // _BLOCK_ROWS))
+    lanes = -(-_MIN_TASKS // blocks)
+    block, lane = F.pmod(F.xxhash64("id"), F.lit(blocks)), F.pmod(F.xxhash64("id", F.lit("lane")), F.lit(lanes))
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    def sent(rows: DataFrame, block: Column, lane: Column, asks: bool) -> DataFrame:
+        placed = rows.select("id", "v", block.alias("block"), lane.alias("lane"))
+        return placed.select((F.col("block") * lanes + F.col("lane")).cast("int").alias("part"), F.lit(asks).alias("asks"), "id", "v")
+
+    # Each task reads the rows of its block first and then answers the queries as they come.
+    meeting = (sent(usable, block, every(lanes), False)
+               .unionByName(sent(usable.where("asks"), every(blocks), lane, True))
+               .repartitionById(blocks * lanes, "part").sortWithinPartitions("part", "asks"))
+
+    def by_length(rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Length of vectors, ids and vectors of that length."""
+        ids, lists = rows.column("id").to_numpy(), rows.column("v")
+        lengths = pa.compute.list_value_length(lists).to_numpy()
+        for n in np.unique(lengths[lengths > 0]).tolist():
+            yield n, ids[lengths == n], lists.filter(pa.array(lengths == n)).flatten().to_numpy().reshape(-1, n)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, stored, index = None, {}, {}
         for batch in batches:
-            for entries, asked in zip(batch.column(0), batch.column(1)):
-                found, blocks_by_length = [], table(entries)
-                for length, (ids, queries_here) in table(asked).items():
-                    if length in blocks_by_length:
-                        sliced = BitSlicedBlock(*blocks_by_length[length])
-                        found += [(int(q), i, s) for q, v in zip(ids, queries_here)
-                                  for i, s in sliced.best(int(q), v.astype(np.int64), count)]
+            keys = 2 * batch.column("part").to_numpy().astype(np.int64) + batch.column("asks").to_numpy(zero_copy_only=False)
+            edges = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+            for first, last in zip(edges, edges[1:]):
+                if first == last:
+                    continue
+                here, asks = divmod(int(keys[first]), 2)
+                if here != part:
+                    part, stored, index = here, {}, {}
+                found = []
+                for length, ids, values in by_length(batch.slice(first, last - first)):
+                    if not asks:
+                        stored.setdefault(length, []).append((ids, values))
+                        continue
+                    if length in stored:
+                        index[length] = BitSlicedBlock(*map(np.concatenate, zip(*stored.pop(length))))
+                    if length in index:
+                        found += [(int(q), i, s) for q, v in zip(ids, values) for i, s in index[length].best(int(q), v, count)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([f[k] for f in found], pa.int64()) for k in range(3)], names=["query_id", "id", "score"])
 

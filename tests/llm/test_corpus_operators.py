@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from galley.llm import components, repeated_passages, sharding, simhash, vector_search
@@ -78,7 +79,9 @@ def test_components_of_a_long_chain(spark):
     assert got == {**dict.fromkeys(range(40), 0), 100: 100, 101: 100}
 
 
-def test_vector_search_equals_brute_force(spark):
+@pytest.mark.parametrize("block_rows", [65_536, 40])
+def test_vector_search_equals_brute_force(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(vector_search, "_BLOCK_ROWS", block_rows)
     rng = np.random.default_rng(8)
     vectors = [(i, rng.normal(size=6).tolist()) for i in range(300)]
     vectors += [(300 + i, vectors[4][1]) for i in range(9)]
