@@ -191,7 +191,9 @@ def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None,
 
     columns = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
     inner = (nodes.join(subtrees, KEY).join(digests, KEY, "left").join(owners, PARENT, "left")
-             .withColumns({"conv_id": F.col("owner"), "ends_sha256": F.coalesce("ends_sha256", ended_by(F.col("first_end")))}))
+             .withColumns({"conv_id": F.col("owner"), "ends_sha256": F.coalesce("ends_sha256", ended_by(F.col("first_end"))),
+                           # A parent that the sketch proved to occur once belongs to the same conversation.
+                           "parent_conv_id": F.coalesce("parent_conv_id", F.when(F.col("depth") > 0, F.col("owner")))}))
     one = F.lit(1).cast("bigint")
     tails = single.select("conv_id", "depth", *PARENT, "parent_shared", one.alias("n_convs"),
                           F.when(F.col("last"), 0).otherwise(1).cast("bigint").alias("n_children"), one.alias("n_leaves"),

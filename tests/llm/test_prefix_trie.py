@@ -53,5 +53,14 @@ def test_trie_equals_plain_trie(spark, width):
     assert len(got) == len({tuple(r) for r in got}) and {tuple(r) for r in got} == plain_trie(conversations)
 
 
+def test_turn_taken_for_shared_after_one_that_is_not(spark):
+    """In a small sketch a single prefix can share its counters with others, while the one before it does not."""
+    # Made-up chat turns, all different.
+    conversations = {c: [("user", f"question {c} {n}") for n in range(12)] for c in range(40)}
+    rows = [(c, n, *turn, "x", "y") for c, turns in conversations.items() for n, turn in enumerate(turns)]
+    got = conversation_trie(spark.createDataFrame(rows, SCHEMA), width=512).collect()
+    assert {tuple(r) for r in got} == plain_trie(conversations)
+
+
 def test_trie_without_conversations(spark):
     assert conversation_trie(spark.createDataFrame([], SCHEMA)).count() == 0
