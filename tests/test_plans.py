@@ -44,3 +44,7 @@ def test_booking_line_scan_reads_only_needed_columns(spark):
     scan = [b for b in blocks if "booking_line.parquet" in b][0]
     schema = [line for line in scan.splitlines() if line.startswith("ReadSchema")][0]
     assert "note" not in schema and "changed_at" not in schema and "line_id" not in schema
+
+
+def test_rows_are_spread_evenly_before_the_first_of_each_group_is_picked(spark):
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan_text(demand_jobs.booking_lines_deduplicated(spark, TABLES))
