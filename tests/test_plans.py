@@ -48,3 +48,10 @@ def test_booking_line_scan_reads_only_needed_columns(spark):
 
 def test_rows_are_spread_evenly_before_the_first_of_each_group_is_picked(spark):
     assert "REBALANCE_PARTITIONS_BY_COL" in plan_text(demand_jobs.booking_lines_deduplicated(spark, TABLES))
+
+
+@pytest.mark.parametrize("job", [demand_jobs.category_demand])
+def test_booking_lines_are_not_sorted_to_find_their_booking(spark, job):
+    text = plan_text(job(spark, TABLES))
+    joins = [b.strip() for b in text.split("\n\n") if "Left keys [1]: [meal_booking_id#" in b]
+    assert joins and all("ShuffledHashJoin" in b.splitlines()[0] for b in joins)
