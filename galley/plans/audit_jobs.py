@@ -177,8 +177,8 @@ def booking_version_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_flights_per_meal_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct flights booking each meal type, over all booking versions, counted exactly."""
     rows = (read_table(spark, tables_dir, "booking_line").select("meal_booking_id", "meal_type_id")
-            .join(read_table(spark, tables_dir, "meal_booking").select("meal_booking_id", "flight_id"),
-                  "meal_booking_id"))
+            .join(read_table(spark, tables_dir, "meal_booking").select("meal_booking_id", "flight_id")
+                  .hint("shuffle_hash"), "meal_booking_id"))  # which spares the lines a sort
     return rows.groupBy("meal_type_id").agg(F.countDistinct("flight_id").alias("flights"),
                                             F.count(F.lit(1)).alias("lines"))
 
