@@ -21,7 +21,8 @@ def known_when_ordered(tables: BookingTables, config: CateringConfig = DEFAULT_C
     until = F.date_sub(F.to_date("flight_date"), config.lead_days - 1).cast("timestamp_ntz")
     flights = tables.flight.where(F.col("flight_date").isNotNull()).select("flight_id", until.alias("_until"))
     bookings = tables.meal_booking.join(flights, "flight_id").where(F.col("booked_at") < F.col("_until"))
-    lines = (tables.booking_line.join(bookings.select("meal_booking_id", "_until"), "meal_booking_id")
+    # Each task holds its share of the bookings in memory, so the lines need no sort.
+    lines = (tables.booking_line.join(bookings.select("meal_booking_id", "_until").hint("shuffle_hash"), "meal_booking_id")
              .where(F.col("changed_at") < F.col("_until")))
     extras = tables.extra_order.join(flights, "flight_id").where(F.col("created_at") < F.col("_until"))
     return tables.replace(meal_booking=bookings.drop("_until"), booking_line=lines.drop("_until"),

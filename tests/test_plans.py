@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from galley.plans import audit_jobs, demand_jobs, order_jobs, pricing_jobs, report_jobs
+from galley.plans import audit_jobs, demand_jobs, horizon_jobs, order_jobs, pricing_jobs, report_jobs
 from galley.operators import demand as D
 from galley.sources.tables import booking_tables
 from tests.conftest import data_root
@@ -50,7 +50,8 @@ def test_rows_are_spread_evenly_before_the_first_of_each_group_is_picked(spark):
     assert "REBALANCE_PARTITIONS_BY_COL" in plan_text(demand_jobs.booking_lines_deduplicated(spark, TABLES))
 
 
-@pytest.mark.parametrize("job", [demand_jobs.category_demand, audit_jobs.approx_distinct_flights_per_meal_type])
+@pytest.mark.parametrize("job", [demand_jobs.category_demand, horizon_jobs.horizon_demand_gap,
+                                 audit_jobs.approx_distinct_flights_per_meal_type])
 def test_booking_lines_are_not_sorted_to_find_their_booking(spark, job):
     text = plan_text(job(spark, TABLES))
     joins = [b.strip() for b in text.split("\n\n") if "Left keys [1]: [meal_booking_id#" in b]
